@@ -49,8 +49,3 @@ def timestamp_value(c: Column) -> Column:
 def is_weekend(ts: Column) -> Column:
     """True on Saturday and Sunday (Monday = 0), false for a null time."""
     return F.coalesce(F.weekday(ts) >= 5, F.lit(False))
-
-
-def is_inter_city(sender: Column, recipient: Column) -> Column:
-    """1 unless the two zones are exactly equal; a null sender gives 1."""
-    return F.when(sender.eqNullSafe(recipient) & sender.isNotNull(), 0).otherwise(1).cast("int")

@@ -43,17 +43,16 @@ def _require(df: DataFrame, cols) -> None:
 
 
 def with_reason(raw: DataFrame) -> DataFrame:
-    """Raw rows with tokens mapped to null, the parsed amount and event time in
-    helper columns and ``motif``: why the row is dropped, or null if it is kept.
+    """Raw rows, unchanged, with the parsed amount and event time in helper
+    columns and ``motif``: why the row is dropped, or null if it is kept.
 
     Reasons, first match wins: ``montant_manquant``, ``montant_invalide``,
     ``montant_non_positif``, ``horodatage_invalide``.
     """
     _require(raw, S.REQUIRED_COLUMNS)
-    df = blank_to_null(raw)
-    amount_text = F.col("montant_fcfa")
+    amount_text = C.null_token(F.col("montant_fcfa"))
     amount = C.amount_value(amount_text)
-    ts_text = F.col("date_heure")
+    ts_text = C.null_token(F.col("date_heure"))
     ts = C.timestamp_value(ts_text)
     reason = (
         F.when(amount_text.isNull(), F.lit("montant_manquant"))
@@ -61,30 +60,35 @@ def with_reason(raw: DataFrame) -> DataFrame:
         .when(amount <= 0, F.lit("montant_non_positif"))
         .when(ts_text.isNotNull() & ts.isNull(), F.lit("horodatage_invalide"))
     )
-    return df.withColumns({_AMOUNT: amount, _TS: ts}).withColumn(REASON, reason)
+    return raw.withColumns({_AMOUNT: amount, _TS: ts}).withColumn(REASON, reason)
 
 
 def _enriched_projection(df: DataFrame) -> list[Column]:
+    text = set(_string_columns(df))
+
+    def value(c: str) -> Column:
+        return C.null_token(F.col(c)) if c in text else F.col(c)
+
     ts = F.col(_TS)
     amount = F.col(_AMOUNT)
-    fee = C.fee_value(F.col("frais_fcfa"))
+    fee = C.fee_value(value("frais_fcfa"))
+    recipient = F.coalesce(value("zone_beneficiaire"), F.lit(S.UNKNOWN_ZONE))
     typed = {
         "date_heure": ts,
         "montant_fcfa": amount,
         "frais_fcfa": fee,
-        "zone_beneficiaire": F.coalesce(F.col("zone_beneficiaire"), F.lit(S.UNKNOWN_ZONE)),
-        "id_agent": F.coalesce(F.col("id_agent"), F.lit(S.NO_AGENT)),
+        "zone_beneficiaire": recipient,
+        "id_agent": F.coalesce(value("id_agent"), F.lit(S.NO_AGENT)),
     }
     hidden = {_AMOUNT, _TS, REASON}
-    base = [typed[c].alias(c) if c in typed else F.col(c) for c in df.columns if c not in hidden]
-    recipient = typed["zone_beneficiaire"]
+    base = [(typed[c] if c in typed else value(c)).alias(c) for c in df.columns if c not in hidden]
     derived = [
         F.hour(ts).cast("int").alias("heure"),
         F.month(ts).cast("int").alias("mois"),
         C.is_weekend(ts).alias("est_weekend"),
         (amount - fee).alias("montant_net_fcfa"),
         fee_rate_pct(fee, amount).alias("taux_frais_pct"),
-        F.when(F.col("zone_expediteur") == recipient, 0).otherwise(1).cast("int").alias("inter_ville"),
+        F.when(value("zone_expediteur") == recipient, 0).otherwise(1).cast("int").alias("inter_ville"),
     ]
     return base + derived
 
@@ -100,7 +104,7 @@ def clean_and_enrich(raw: DataFrame) -> DataFrame:
 def quarantine(raw: DataFrame) -> DataFrame:
     """Raw rows the cleaning drops, as received, with the reason in ``motif``."""
     df = with_reason(raw)
-    return df.filter(F.col(REASON).isNotNull()).select(*[F.col(c) for c in raw.columns], F.col(REASON))
+    return df.filter(F.col(REASON).isNotNull()).select(*raw.columns, REASON)
 
 
 def split_clean_and_rejected(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -149,3 +153,29 @@ SELECT id_transaction, ts AS date_heure, operateur, m AS montant_fcfa, fee AS fr
   CASE WHEN zone_expediteur = COALESCE(zone_beneficiaire, 'Inconnu') THEN 0 ELSE 1 END AS inter_ville
 FROM kept
 """
+
+_TS_SQL_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}| [0-9]{2}:[0-9]{2})"
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in ("",) + S.NULL_TOKENS)
+
+# Raw rows of txn_raw that the cleaning drops, as received, with the reason,
+# in DuckDB SQL: a test oracle for quarantine().
+QUARANTINE_ROWS_SQL = f"""
+WITH p AS (
+  SELECT r.*,
+    CASE WHEN montant_fcfa IN ({_TOKENS_SQL}) THEN NULL ELSE montant_fcfa END AS mt,
+    CASE WHEN date_heure IN ({_TOKENS_SQL}) THEN NULL ELSE date_heure END AS dt
+  FROM txn_raw r
+), q AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(mt, '-?[0-9]+(\\.0)?')
+         THEN TRY_CAST(regexp_replace(mt, '\\.0$', '') AS BIGINT) END AS m,
+    CASE WHEN regexp_full_match(dt, '{_TS_SQL_PATTERN}')
+         THEN COALESCE(TRY_STRPTIME(replace(dt, 'T', ' '), '%Y-%m-%d %H:%M:%S'),
+                       TRY_STRPTIME(dt, '%Y-%m-%d %H:%M')) END AS ts
+  FROM p
+)
+SELECT {", ".join(S.RAW_COLUMNS)},
+  CASE WHEN mt IS NULL THEN 'montant_manquant' WHEN m IS NULL THEN 'montant_invalide'
+       WHEN m <= 0 THEN 'montant_non_positif' ELSE 'horodatage_invalide' END AS motif
+FROM q WHERE NOT COALESCE(m > 0 AND (dt IS NULL OR ts IS NOT NULL), false)
+"""

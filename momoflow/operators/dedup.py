@@ -47,8 +47,11 @@ def _latest(df: DataFrame, key: str, order: Column, count_name: str) -> DataFram
 
 def latest_per_key(df: DataFrame, key: str, order_cols: list[str], count_name: str) -> DataFrame:
     """For each non-null ``key``, the row that is greatest on ``order_cols`` (in
-    order, nulls smallest), all columns unchanged, plus the key's row count."""
-    return _latest(df.filter(F.col(key).isNotNull()), key, F.struct(*order_cols), count_name)
+    order, nulls smallest), all columns unchanged, plus the key's row count.
+    Rows tied on ``order_cols`` are told apart by the remaining columns, so the
+    choice never depends on task order."""
+    rest = [c for c in df.columns if c not in order_cols and c != key]
+    return _latest(df.filter(F.col(key).isNotNull()), key, F.struct(*order_cols, *rest), count_name)
 
 
 def agent_registry_current(agent_ref: DataFrame) -> DataFrame:

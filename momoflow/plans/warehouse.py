@@ -83,14 +83,18 @@ def merged_rows(clean: DataFrame, existing: DataFrame, load_id: int, load_time:
     src = clean.filter(F.col("id_transaction").isNotNull())
     src_best = (
         src.groupBy("id_transaction")
-        .agg(F.max_by(F.struct(*src.columns), F.struct("recu_le", "statut")).alias("_r"))
+        .agg(F.max_by(F.struct(*src.columns),
+                      F.struct("recu_le", "statut", *[c for c in src.columns if c not in ("recu_le", "statut")]))
+             .alias("_r"))
         .select("_r.*")
     )
     src_rows = _to_target_columns(_stamped(src_best, load_id, load_time))
     tgt = existing.filter(F.col("id_transaction").isNotNull())
     tgt_best = (
         tgt.groupBy("id_transaction")
-        .agg(F.max_by(F.struct(*tgt.columns), F.struct("charge_le", "id_chargement")).alias("_r"))
+        .agg(F.max_by(F.struct(*tgt.columns), F.struct(
+            "charge_le", "id_chargement", *[c for c in tgt.columns if c not in ("charge_le", "id_chargement")]))
+             .alias("_r"))
         .select("_r.*")
     )
     kept = tgt_best.join(src_best.select("id_transaction"), "id_transaction", "left_anti")
