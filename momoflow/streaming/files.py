@@ -22,15 +22,16 @@ from momoflow import schema as S
 from momoflow.functions.rounding import pct
 from momoflow.operators.clean import clean_and_enrich, quarantine
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def as_instant(ntz: Column) -> Column:
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, ntz))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
 
 
 def as_wall_clock(ts: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
