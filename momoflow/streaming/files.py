@@ -155,20 +155,55 @@ _DEDUP_COLUMNS = ("id_transaction", "date_heure", "operateur", "montant_fcfa", "
                   "zone_beneficiaire", "id_agent", "statut", "fichier", "recu_le")
 
 
-def dedup_transactions(spark: SparkSession, landing_dir: str, out_dir: str, horizon_hours: int = 48) -> DataFrame:
+def dedup_transactions(spark: SparkSession, landing_dir: str, out_dir: str, horizon_hours: int = 48,
+                       files_per_trigger: int = 100) -> DataFrame:
     """Pass clean rows on, dropping a row whose id already passed in a file
-    that arrived at most ``horizon_hours`` earlier.  The seen ids are state
-    kept only for that horizon (arrival-time watermark), so memory stays
-    bounded; rows with a null id all pass."""
-    clean = clean_and_enrich(landed_stream(spark, landing_dir)).select(*_DEDUP_COLUMNS)
-    timed = clean.withColumn("_a", as_instant(F.col("recu_le")))
-    nulls = timed.filter(F.col("id_transaction").isNull())
-    ids = (timed.filter(F.col("id_transaction").isNotNull()).withWatermark("_a", f"{horizon_hours} hours")
-           .dropDuplicatesWithinWatermark(["id_transaction"]))
-    sink = f"{out_dir}/rows"
-    out = ids.unionByName(nulls).drop("_a")
-    _run(out.writeStream.outputMode("append").format("parquet").option("path", sink), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(sink).select(*_DEDUP_COLUMNS)
+    that arrived at most ``horizon_hours`` earlier; rows with a null id all
+    pass, and within a batch the earliest arrival of an id passes.
+
+    Seen ids live in a table kept next to the output, pruned after each batch
+    to ids that passed within the horizon of the latest arrival, so its size
+    is bounded by the traffic of ``horizon_hours``.  The table records the
+    batch that produced it: a batch replayed after a restart rewrites the same
+    output and leaves the table alone.
+    """
+    from momoflow.plans.warehouse import replace_folder
+
+    rows_dir, seen_dir = f"{out_dir}/rows", f"{out_dir}/seen"
+    horizon = F.expr(f"INTERVAL {horizon_hours} HOURS")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        try:
+            seen = spark.read.parquet(seen_dir)
+            applied = seen.agg(F.max("_lot")).first()[0]
+        except Exception:
+            seen, applied = None, None
+        if applied is not None and applied >= batch_id:
+            return
+        clean = clean_and_enrich(batch).select(*_DEDUP_COLUMNS)
+        nulls = clean.filter(F.col("id_transaction").isNull())
+        ordering = F.struct("recu_le", *[c for c in _DEDUP_COLUMNS if c != "recu_le"])
+        first = (clean.filter(F.col("id_transaction").isNotNull()).groupBy("id_transaction")
+                 .agg(F.min_by(F.struct(*_DEDUP_COLUMNS), ordering).alias("_r")).select("_r.*"))
+        if seen is not None:
+            recent = seen.select("id_transaction", F.col("recu_le").alias("_seen"))
+            hit = first.join(recent, "id_transaction").filter(F.col("recu_le") <= F.col("_seen") + horizon)
+            first = first.join(hit.select("id_transaction"), "id_transaction", "left_anti")
+        passed = first.unionByName(nulls)
+        passed.write.mode("overwrite").parquet(f"{rows_dir}/lot={batch_id}")
+        written = spark.read.parquet(f"{rows_dir}/lot={batch_id}").filter(F.col("id_transaction").isNotNull())
+        latest = batch.agg(F.max("recu_le")).first()[0]
+        fresh = written.select("id_transaction", "recu_le")
+        table = fresh if seen is None else seen.select("id_transaction", "recu_le").unionByName(fresh)
+        table = (table.filter(F.col("recu_le") >= F.lit(latest) - horizon).groupBy("id_transaction")
+                 .agg(F.max("recu_le").alias("recu_le")).withColumn("_lot", F.lit(batch_id).cast("long")))
+        staged = f"{seen_dir}.lot-{batch_id}"
+        table.write.mode("overwrite").parquet(staged)
+        replace_folder(spark, staged, seen_dir)
+
+    _run(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply),
+         f"{out_dir}/_checkpoint")
+    return spark.read.parquet(rows_dir).select(*_DEDUP_COLUMNS)
 
 
 def running_totals(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 100) -> DataFrame:
