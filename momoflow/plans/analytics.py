@@ -52,7 +52,7 @@ def _share_of_all(col: str) -> Column:
     return F.sum(col).over(Window.partitionBy())
 
 
-# -- the five reference queries ------------------------------------------------
+# -- the five core reports -----------------------------------------------------
 
 def operator_market_share(clean: DataFrame) -> DataFrame:
     """Successful count, volume, market share and rounded mean per operator,

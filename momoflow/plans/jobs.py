@@ -38,7 +38,7 @@ def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_loaded")
 
 
-# -- reference queries ------------------------------------------------------------
+# -- core reports -----------------------------------------------------------------
 
 def operator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.operator_market_share(_clean(spark, data_dir))
