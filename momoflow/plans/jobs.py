@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from momoflow.operators import approx, clean as cl, dedup, files, graph, quality, star, text
+from momoflow.operators import approx, dedup, files, graph, quality, star, text
 from momoflow.plans import analytics as A
 from momoflow.plans import warehouse as W
 from momoflow.session import work_dir
