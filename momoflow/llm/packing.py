@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +26,48 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from momoflow.llm.tables import written
-from momoflow.llm.textbatch import TextSlice, find_words, text_slices
+from momoflow.llm.textbatch import ASCII_LETTERS, LOWER, TOKEN_BYTES, TextSlice, Words, find_words, text_slices
 from momoflow.sources.tables import read_table
 
 #: Rounds whose running totals one task computes.
 ROUNDS_PER_BLOCK = 4096
-#: Distinct words whose ids a task remembers before it starts over.
-CACHED_WORDS = 500_000
+#: Distinct units of text whose ids a worker remembers before it starts over.
+CACHED_UNITS = 2_000_000
+UNITS_PER_TEXT = 64
+
+
+#: Bytes that may stand in a word whose letter runs can be encoded apart. An
+#: apostrophe (as in 's) or < (as in <|endoftext|>) may tie letters to what follows.
+PLAIN_BYTES = np.zeros(256, bool)
+PLAIN_BYTES[0x21:0x7F] = True
+PLAIN_BYTES[[ord("'"), ord("<")]] = False
+
+
+def find_units(part: TextSlice) -> tuple[Words, np.ndarray]:
+    """Units of all texts, and which of them are ASCII letters alone."""
+    data = part.data
+    words = find_words(part)
+    other = np.concatenate([[0], np.cumsum(~PLAIN_BYTES[data])])
+    plain = np.zeros(len(data) + 1, np.int8)
+    is_plain = other[words.end] == other[words.start]
+    plain[words.start[is_plain]] = 1
+    plain[words.end[is_plain]] -= 1
+    plain = np.cumsum(plain[:-1]).astype(bool)
+    letter = ASCII_LETTERS[data]
+    breaks = np.zeros(len(data), bool)
+    breaks[1:] = (letter[1:] != letter[:-1]) & plain[1:] & plain[:-1]
+    units = find_words(part, TOKEN_BYTES, LOWER, breaks)
+    inside = np.concatenate([[0], np.cumsum(~letter)])
+    return units, inside[units.end] == inside[units.start]
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that never joins text across white space.
+    """Token ids of whole texts from a tokenizer that lower-cases, never joins text
+    across white space and gives each run of letters tokens of its own.
 
-    Each distinct word is encoded once and its ids are remembered.
+    Texts are cut into units: runs of ASCII letters and of other characters where a
+    word is plain ASCII, else the whole word. Each distinct unit is encoded once and
+    its ids are remembered.
     """
 
     def __init__(self, definition: str):
@@ -47,49 +77,69 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = [0]
-
-    def _learn(self, words: list[str], hashes: list[int]) -> None:
-        for value, found in zip(hashes, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            start, ids = self.ends[-1], found.ids
-            if start + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
-            self.ids[start : start + len(ids)] = ids
-            self.known[value] = len(self.ends) - 1
-            self.ends.append(start + len(ids))
+        self.known = np.zeros(0, np.uint64)
+        self.place = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def _encode_units(self, units: list[bytes], letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units in a row, and how many each has. Units of letters alone
+        are one word each, so many are encoded together as one text."""
+        if letters:
+            texts = [b" ".join(units[i : i + UNITS_PER_TEXT]).decode("ascii") for i in range(0, len(units), UNITS_PER_TEXT)]
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            number = np.concatenate([np.array(x.word_ids, np.int64) + i * UNITS_PER_TEXT for i, x in enumerate(found)])
+            return np.concatenate([np.array(x.ids, np.uint32) for x in found]), np.bincount(number, minlength=len(units))
+        each = [x.ids for x in self.tokenizer.encode_batch_fast([u.decode("utf-8") for u in units], add_special_tokens=False)]
+        return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
+
+    def _learn(self, hashes: np.ndarray, units: list[bytes], letters: np.ndarray) -> None:
+        for chosen in (np.flatnonzero(letters), np.flatnonzero(~letters)):
+            if not len(chosen):
+                continue
+            ids, counts = self._encode_units([units[i] for i in chosen.tolist()], bool(letters[chosen[0]]))
+            place = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(chosen))
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+            at = np.searchsorted(self.known, hashes[chosen])
+            self.known, self.place = np.insert(self.known, at, hashes[chosen]), np.insert(self.place, at, place)
 
     def encode(self, part: TextSlice, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, each closed by `end_id`, and the texts' offsets in them."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_UNITS:
             self._forget()
-        words = find_words(part)
-        hashes, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
-        numbers = np.array([self.known.get(value, -1) for value in hashes.tolist()], np.int64)
-        new = np.flatnonzero(numbers < 0)
+        units, letters = find_units(part)
+        hashes, at, which = np.unique(units.hash, return_index=True, return_inverse=True)
+        slots = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, 0)[slots] != hashes) if len(self.known) else np.arange(len(hashes))
         if len(new):
-            spans = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())
             data = part.data.tobytes()
-            self._learn([data[a:b].decode("utf-8", "replace") for a, b in spans], hashes[new].tolist())
-            numbers[new] = np.arange(len(self.ends) - 1 - len(new), len(self.ends) - 1)
-        ends = np.array(self.ends)
-        from_, counts = ends[numbers][which], np.diff(ends)[numbers][which]
+            spans = zip(units.start[at[new]].tolist(), units.end[at[new]].tolist())
+            self._learn(hashes[new], [data[a:b] for a, b in spans], letters[at[new]])
+            slots = np.searchsorted(self.known, hashes)
+        numbers = self.place[slots]
+        first, counts = self.ends[numbers][which], np.diff(self.ends)[numbers][which]
         totals = np.concatenate([[0], np.cumsum(counts)])
-        within = np.arange(totals[-1]) - np.repeat(totals[:-1], counts)
-        texts = np.arange(len(part))
-        offsets = totals[words.first] + np.arange(len(part) + 1)
+        ends = np.diff(units.first)
+        offsets = totals[units.first] + np.arange(len(part) + 1)
         out = np.full(offsets[-1], end_id, np.uint32)
-        out[np.arange(totals[-1]) + np.repeat(np.repeat(texts, np.diff(words.first)), counts)] = self.ids[np.repeat(from_, counts) + within]
+        ids = self.ids[np.arange(totals[-1]) + np.repeat(first - totals[:-1], counts)]
+        out[np.arange(totals[-1]) + np.repeat(np.repeat(np.arange(len(part)), ends), counts)] = ids
         return out, offsets
 
 
+@lru_cache(1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python worker, which serves task after task."""
+    return WordTokenizer(definition)
+
+
 def tokenize_queues(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
     """Token ids of each document, little-endian in 4 bytes each, with the task that
     made them and the document's start in that task's queue of its source."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, task, queued = WordTokenizer(definition), TaskContext.get().partitionId(), {}
+        tokenizer, task, queued = word_tokenizer(definition), TaskContext.get().partitionId(), {}
         for batch in batches:
             row = 0
             for part in text_slices(batch.column("text")):

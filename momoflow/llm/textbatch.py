@@ -23,6 +23,7 @@ TOKEN_BYTES = ~WHITE_SPACE
 #: Bytes of a word made of letters; every byte outside ASCII counts as one.
 LETTER_BYTES = np.zeros(256, bool)
 LETTER_BYTES[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+ASCII_LETTERS = LETTER_BYTES & (np.arange(256) < 0x80)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 SAME_CASE = np.arange(256, dtype=np.uint8)
@@ -94,17 +95,24 @@ def _powers(base: int, n: int, cache: dict[int, np.ndarray] = {}) -> np.ndarray:
     return cache[base][:n]
 
 
-def find_words(part: TextSlice, word_bytes: np.ndarray = TOKEN_BYTES, fold: np.ndarray = SAME_CASE) -> Words:
-    """Maximal runs of `word_bytes` in each text, hashed after mapping bytes by `fold`."""
+def find_words(part: TextSlice, word_bytes: np.ndarray = TOKEN_BYTES, fold: np.ndarray = SAME_CASE, breaks: np.ndarray | None = None) -> Words:
+    """Maximal runs of `word_bytes` in each text, hashed after mapping bytes by `fold`.
+
+    A run is also cut before each byte marked in `breaks`.
+    """
     data, offsets = part.data, part.offsets
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = word_bytes[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
+    if breaks is not None:
+        begins[:-1] |= breaks
     heads = offsets[:-1][np.diff(offsets) > 0]
     begins[heads] = inside[heads]
     ends = np.zeros(len(data) + 1, bool)
     ends[1:] = inside[:-1] & ~inside[1:]
+    if breaks is not None:
+        ends[:-1] |= breaks
     tails = offsets[1:][np.diff(offsets) > 0]
     ends[tails] = inside[tails - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
