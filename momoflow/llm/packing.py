@@ -87,7 +87,7 @@ class WordTokenizer:
         are one word each, so many are encoded together as one text."""
         if letters:
             texts = [b" ".join(units[i : i + UNITS_PER_TEXT]).decode("ascii") for i in range(0, len(units), UNITS_PER_TEXT)]
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
             number = np.concatenate([np.array(x.word_ids, np.int64) + i * UNITS_PER_TEXT for i, x in enumerate(found)])
             return np.concatenate([np.array(x.ids, np.uint32) for x in found]), np.bincount(number, minlength=len(units))
         each = [x.ids for x in self.tokenizer.encode_batch_fast([u.decode("utf-8") for u in units], add_special_tokens=False)]
