@@ -52,6 +52,15 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+
+    def stems(self, n: int) -> np.ndarray:
+        """Hashes of the first n bytes of each word; a shorter word's is its own."""
+        return self.spans(self.start, np.minimum(self.end, self.start + n))
+
+    def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of any byte spans of the slice, folded like the words."""
+        return mixed((self.sums[end] - self.sums[start]) * _powers(_INVERSE, len(self.sums))[start])
 
     def text(self) -> np.ndarray:
         """The text index of each word."""
@@ -118,8 +127,9 @@ def find_words(part: TextSlice, word_bytes: np.ndarray = TOKEN_BYTES, fold: np.n
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((fold[data].astype(np.uint64) + np.uint64(1)) * _powers(_MULTIPLIER, len(data)), out=sums[1:])
-    hashes = mixed((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start])
-    return Words(start, end, hashes, np.searchsorted(start, offsets))
+    words = Words(start, end, start, np.searchsorted(start, offsets), sums)
+    words.hash = words.spans(start, end)
+    return words
 
 
 def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,3 +145,15 @@ def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         total = total * np.uint64(_MULTIPLIER) + words.hash[k : k + last]
     at = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], counts)
     return mixed(total[at]), first
+
+
+def line_spans(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every line (without its line break), and each text's first
+    line with the total at the end. An empty text has one empty line."""
+    breaks = np.flatnonzero(part.data == 0x0A)
+    start = np.sort(np.concatenate([part.offsets[:-1], breaks + 1]))
+    text = np.sort(np.concatenate([np.arange(len(part)), np.searchsorted(part.offsets, breaks, "right") - 1]))
+    first = np.searchsorted(text, np.arange(len(part) + 1))
+    end = np.append(start[1:], len(part.data)) - 1
+    end[first[1:] - 1] = part.offsets[1:]
+    return start, end, first
