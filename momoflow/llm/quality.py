@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from momoflow.llm.chain_field import fit_field, good_marginals
 from momoflow.llm.learning import joined_sample, labelled_sample, learnable_labels, scored_column
 from momoflow.llm.tables import in_fold
 from momoflow.llm.textbatch import LOWER, TOKEN_BYTES, TextSlice, find_words, line_spans, text_slices
@@ -26,7 +27,6 @@ from momoflow.sources.tables import read_table
 #: Labelled documents of each class to learn from, at most, and the longest text among them.
 TRAINING_DOCUMENTS = 1500
 TRAINING_CHARACTERS = 50_000
-STEPS = 150
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>{}[]\\^~=_+", np.uint8))
 _CAPITALS = (np.arange(256) >= 0x41) & (np.arange(256) <= 0x5A)
@@ -66,35 +66,6 @@ def line_features(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.column_stack([own, before, after, np.ones(len(own))]), ends - begins + 1.0, first
 
 
-def good_marginals(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over all texts at once.
-
-    `scores` has a row (bad, good) per line and `moves[a, b]` scores label b after
-    a. Returns each line's label probabilities and the expected count of each move.
-    Texts go by decreasing length, so that step t touches only those with a line t.
-    """
-    length = np.diff(first)
-    order = np.argsort(-length, kind="stable")
-    start, length = first[:-1][order], length[order]
-    active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left")
-    potential, step = np.exp(np.clip(scores - scores.max(1, keepdims=True), -30, 0)), np.exp(np.clip(moves, -30, 30))
-    forward, backward = np.zeros_like(potential), np.ones_like(potential)
-    for t, n in enumerate(active):
-        at = start[:n] + t
-        value = potential[at] if t == 0 else (forward[at - 1] @ step) * potential[at]
-        forward[at] = value / value.sum(1, keepdims=True)
-    expected = np.zeros((2, 2))
-    for t in range(len(active) - 1, 0, -1):
-        at = start[: active[t]] + t
-        ahead = potential[at] * backward[at]
-        both = forward[at - 1][:, :, None] * step[None] * ahead[:, None, :]
-        expected += (both / both.sum((1, 2), keepdims=True)).sum(0)
-        value = ahead @ step.T
-        backward[at - 1] = value / value.sum(1, keepdims=True)
-    found = forward * backward
-    return found / found.sum(1, keepdims=True), expected
-
-
 @dataclass
 class LineField:
     """Weights of the field; scores are those of "good", as "bad" is fixed at 0."""
@@ -109,27 +80,6 @@ class LineField:
         return np.clip(np.add.reduceat(good * size, first[:-1]) / np.add.reduceat(size, first[:-1]), 0, 1)
 
 
-def fit_field(x: np.ndarray, label: np.ndarray, first: np.ndarray, steps: int = STEPS, ridge: float = 1e-3) -> LineField:
-    """Maximum likelihood by gradient steps with momentum and per-weight scaling.
-
-    `label` holds each line's label; both classes weigh the same.
-    """
-    spread = np.where(x.std(0) > 1e-6, x.std(0), 1.0)
-    x = x / spread
-    observed = np.zeros((2, 2))
-    inner = np.ones(len(x), bool)
-    inner[first[:-1]] = False
-    np.add.at(observed, (label[np.flatnonzero(inner) - 1], label[inner]), 1)
-    theta = np.zeros(x.shape[1] + 4)
-    speed, scale = np.zeros_like(theta), np.zeros_like(theta)
-    for k in range(1, steps + 1):
-        marginal, expected = good_marginals(np.column_stack([np.zeros(len(x)), x @ theta[:-4]]), theta[-4:].reshape(2, 2), first)
-        slope = np.append(x.T @ (label - marginal[:, 1]), observed - expected) / len(x) - ridge * theta
-        speed, scale = 0.9 * speed + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
-        theta += 0.1 * (speed / (1 - 0.9**k)) / (np.sqrt(scale / (1 - 0.99**k)) + 1e-8)
-    return LineField(theta[:-4] / spread, theta[-4:].reshape(2, 2))
-
-
 def train_quality(documents: DataFrame, labels: DataFrame) -> LineField:
     """Learn from `documents` (doc_id, text) and `labels` (doc_id, quality).
 
@@ -154,7 +104,7 @@ def train_quality(documents: DataFrame, labels: DataFrame) -> LineField:
     lines = [np.frombuffer(row.lines, "<f4").reshape(-1, width) for row in rows]
     counts = np.array([len(x) for x in lines])
     label = np.repeat([row.label for row in rows], counts)
-    return fit_field(np.concatenate(lines).astype(float), label, np.concatenate([[0], np.cumsum(counts)]))
+    return LineField(*fit_field(np.concatenate(lines).astype(float), label, np.concatenate([[0], np.cumsum(counts)])))
 
 
 def quality_score(model: LineField, text: Column) -> Column:
