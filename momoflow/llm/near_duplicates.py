@@ -169,7 +169,8 @@ def _cross_group_pairs(buckets: DataFrame, groups: DataFrame, sketches: DataFram
     """Likely pairs (a, b) that share a bucket but not yet a group.
 
     A bucket of up to `BLOCK` members is one comparison block. A larger one is split
-    by a hash of the id, and each pair of its blocks is a task's unit of work.
+    by a hash of the id, and each pair of its blocks is a task's unit of work. Texts
+    that share several buckets are compared in the first of them only.
     """
     needed = matches_needed(percent)
     placed = buckets.select("bucket", "doc_id").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -180,17 +181,20 @@ def _cross_group_pairs(buckets: DataFrame, groups: DataFrame, sketches: DataFram
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("unit", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
         .join(sketches, "doc_id")
-        .select("unit", (F.col("own") > F.col("other")).alias("second"), (F.col("own") == F.col("other")).alias("alone"), "doc_id", "component", "sketch")
+        .select("unit", (F.col("own") > F.col("other")).alias("second"), (F.col("own") == F.col("other")).alias("alone"), "bucket", "bands", "doc_id", "component", "sketch")
     )
 
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
         ids, sketch = rows.column("doc_id"), _sketch_matrix(rows.column("sketch"))
         _, group = np.unique(np.array(rows.column("component").to_pylist()), return_inverse=True)
+        bands = rows.column("bands").flatten().to_numpy().reshape(len(rows), BANDS)
+        bucket = rows.column("bucket")[0].as_py()
         second, alone = rows.column("second").to_numpy(zero_copy_only=False), rows.column("alone")[0].as_py()
         found = []
         for i in range(len(rows)) if alone else np.flatnonzero(~second):
             others = np.arange(i + 1, len(rows)) if alone else np.flatnonzero(second)
             others = others[group[others] != group[i]]
+            others = others[bands[i, (bands[others] == bands[i]).argmax(1)] == bucket]
             found += [(i, others[k]) for k in plausible(np.broadcast_to(sketch[i], (len(others), HASHES)), sketch[others], needed)]
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
@@ -233,7 +237,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     bands = unique.select("doc_id", F.explode("bands").alias("bucket"))
     heads = bands.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head != last").select("bucket", "head")
     buckets = written(bands.join(written(heads, "near-heads"), "bucket"), "near-buckets")
-    sketches = written(unique.select("doc_id", "sketch").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-sketches")
+    sketches = written(unique.select("doc_id", "sketch", "bands").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-sketches")
 
     with_head = buckets.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _verified(_likely_pairs(with_head, sketches, percent), documents, percent)
