@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from momoflow import schema as S
 
 # Amount: integer text, optionally ending ".0".
-AMOUNT_PATTERN = r"^-?[0-9]+(\.0)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.0)?\z"
 # Fee: integer or decimal text.
-FEE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+FEE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Event time: 'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss' or 'yyyy-MM-dd HH:mm'.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}| [0-9]{2}:[0-9]{2})$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}| [0-9]{2}:[0-9]{2})\z"
 
 
 def null_token(c: Column) -> Column:

@@ -17,19 +17,17 @@ from momoflow.operators.dedup import agent_registry_current
 from momoflow.plans.analytics import month_name
 
 
-def _buckets(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
+#: Buckets in which keys are numbered. Keys depend on it, so it never follows a setting.
+KEY_BUCKETS = 1024
 
 
-def assign_keys(members: DataFrame, value: str, key: str, start: int = 1, buckets: int | None = None) -> DataFrame:
+def assign_keys(members: DataFrame, value: str, key: str, start: int = 1, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Number the distinct values of ``members[value]`` ``start``, ``start``+1, ...
 
     Which number a value gets depends only on the set of values, so a
     recomputed task gives the same keys.
     """
-    n = buckets or _buckets(members)
-    b = members.withColumn("_b", F.pmod(F.xxhash64(F.col(value)), F.lit(n)))
+    b = members.withColumn("_b", F.pmod(F.xxhash64(F.col(value)), F.lit(buckets)))
     numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(value)))
     sizes = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -46,6 +46,11 @@ def _to_target_columns(df: DataFrame) -> DataFrame:
 
 
 def _next_load_id(spark: SparkSession, target: str) -> int:
+    """One more than the latest load; 1 when the table folder doesn't exist yet."""
+    if not target.startswith("jdbc:"):
+        fs, path, _ = _fs(spark, target)
+        if not fs.exists(path):
+            return 1
     current = read_warehouse(spark, target).agg(F.max("id_chargement")).first()[0]
     return int(current or 0) + 1
 

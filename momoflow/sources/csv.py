@@ -20,8 +20,8 @@ from momoflow import schema as S
 
 # One field: a double-quoted text (quotes doubled inside) or a run of non-commas,
 # starting at the beginning of the line or after a comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
-QUOTED_PATTERN = r'"(?:[^"]|"")*"'
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+QUOTED_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def landed_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -48,9 +48,10 @@ def with_year_month(clean: DataFrame) -> DataFrame:
 def write_partitioned_clean(clean: DataFrame, path: str) -> None:
     """Write clean rows partitioned by event year and month, replacing only the
     partitions present in ``clean`` (rows with no event time share one
-    partition where both are null)."""
+    partition where both are null).  Small months are written by one task, large
+    ones by several."""
     (with_year_month(clean)
-     .repartition("annee", "mois_part")
+     .hint("rebalance", "annee", "mois_part")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("annee", "mois_part").parquet(path))
 

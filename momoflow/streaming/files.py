@@ -21,6 +21,12 @@ from pyspark.sql import functions as F
 from momoflow import schema as S
 from momoflow.functions.rounding import pct
 from momoflow.operators.clean import clean_and_enrich, quarantine
+from momoflow.streaming.versions import newest_version, write_version
+
+
+#: Files are ingested however much older they are than the newest one.
+ANY_AGE = "36500d"
+
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -38,6 +44,7 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     """Stream of raw rows from the landed files, with the raw schema declared
     up front (files are Parquet, partitioned by ``fichier``)."""
     return (spark.readStream.schema(S.RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxFileAge", ANY_AGE)
             .option("basePath", landing_dir).parquet(landing_dir).select(*S.RAW_COLUMNS))
 
 
@@ -163,23 +170,19 @@ def dedup_transactions(spark: SparkSession, landing_dir: str, out_dir: str, hori
 
     Seen ids live in a table kept next to the output, pruned after each batch
     to ids that passed within the horizon of the latest arrival, so its size
-    is bounded by the traffic of ``horizon_hours``.  The table records the
-    batch that produced it: a batch replayed after a restart rewrites the same
-    output and leaves the table alone.
+    is bounded by the traffic of ``horizon_hours``.  Each batch writes a version
+    of its own from the one before, so a batch replayed after a restart rewrites
+    the same output.
     """
-    from momoflow.plans.warehouse import replace_folder
-
     rows_dir, seen_dir = f"{out_dir}/rows", f"{out_dir}/seen"
     horizon = F.expr(f"INTERVAL {horizon_hours} HOURS")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        try:
-            seen = spark.read.parquet(seen_dir)
-            applied = seen.agg(F.max("_lot")).first()[0]
-        except Exception:
-            seen, applied = None, None
-        if applied is not None and applied >= batch_id:
+        latest = batch.agg(F.max("recu_le")).first()[0]
+        if latest is None:
             return
+        version = newest_version(spark, seen_dir, before=batch_id)
+        seen = spark.read.parquet(version) if version else None
         clean = clean_and_enrich(batch).select(*_DEDUP_COLUMNS)
         nulls = clean.filter(F.col("id_transaction").isNull())
         ordering = F.struct("recu_le", *[c for c in _DEDUP_COLUMNS if c != "recu_le"])
@@ -192,14 +195,11 @@ def dedup_transactions(spark: SparkSession, landing_dir: str, out_dir: str, hori
         passed = first.unionByName(nulls)
         passed.write.mode("overwrite").parquet(f"{rows_dir}/lot={batch_id}")
         written = spark.read.parquet(f"{rows_dir}/lot={batch_id}").filter(F.col("id_transaction").isNotNull())
-        latest = batch.agg(F.max("recu_le")).first()[0]
         fresh = written.select("id_transaction", "recu_le")
         table = fresh if seen is None else seen.select("id_transaction", "recu_le").unionByName(fresh)
         table = (table.filter(F.col("recu_le") >= F.lit(latest) - horizon).groupBy("id_transaction")
-                 .agg(F.max("recu_le").alias("recu_le")).withColumn("_lot", F.lit(batch_id).cast("long")))
-        staged = f"{seen_dir}.lot-{batch_id}"
-        table.write.mode("overwrite").parquet(staged)
-        replace_folder(spark, staged, seen_dir)
+                 .agg(F.max("recu_le").alias("recu_le")))
+        write_version(table, seen_dir, batch_id)
 
     _run(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply),
          f"{out_dir}/_checkpoint")
@@ -254,11 +254,8 @@ def file_reports(spark: SparkSession, landing_dir: str, out_dir: str, files_per_
 
 def status_upsert(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 100) -> DataFrame:
     """Keep a current-status table (one row per transaction id) up to date:
-    each batch is merged into the table by id and the table is replaced by a
-    new version; the version records the batch id, so a batch replayed after
-    a restart is recognised and changes nothing."""
-    from momoflow.plans.warehouse import replace_folder
-
+    each batch merges into the version before its own and writes a new one, so a
+    stop loses nothing and a replayed batch changes nothing."""
     table = f"{out_dir}/statuts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -267,25 +264,18 @@ def status_upsert(spark: SparkSession, landing_dir: str, out_dir: str, files_per
             F.max(F.struct("recu_le", "statut")).alias("_last"), F.min("recu_le").alias("premier_recu_le"),
             F.max("recu_le").alias("dernier_recu_le"), F.count(F.lit(1)).alias("nb_lignes"),
             F.min("statut").alias("_smin"), F.max("statut").alias("_smax"))
-        try:
-            current = spark.read.parquet(table)
-            applied = current.agg(F.max("_lot")).first()[0]
-        except Exception:
-            current, applied = None, None
-        if applied is not None and applied >= batch_id:
-            return
+        version = newest_version(spark, table, before=batch_id)
+        current = spark.read.parquet(version) if version else None
         if current is not None:
-            new = current.drop("_lot").unionByName(new).groupBy("id_transaction").agg(
+            new = current.unionByName(new).groupBy("id_transaction").agg(
                 F.max("_last").alias("_last"), F.min("premier_recu_le").alias("premier_recu_le"),
                 F.max("dernier_recu_le").alias("dernier_recu_le"), F.sum("nb_lignes").alias("nb_lignes"),
                 F.min("_smin").alias("_smin"), F.max("_smax").alias("_smax"))
-        staged = f"{table}.lot-{batch_id}"
-        new.withColumn("_lot", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(staged)
-        replace_folder(spark, staged, table)
+        write_version(new, table, batch_id)
 
     _run(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(merge),
          f"{out_dir}/_checkpoint")
-    t = spark.read.parquet(table)
+    t = spark.read.parquet(newest_version(spark, table))
     return t.select("id_transaction", F.col("_last.statut").alias("statut_final"), "premier_recu_le",
                     "dernier_recu_le", F.col("nb_lignes").cast("long"),
                     F.coalesce(F.col("_smin") != F.col("_smax"), F.lit(False)).alias("a_change"))

@@ -1,0 +1,31 @@
+"""Tables that each micro-batch replaces: one complete folder per version.
+
+A batch writes its version beside the older ones and never touches them. A stop at
+any moment leaves the newest complete version readable, and a replayed batch starts
+again from the version before its own.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def newest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """Path of the newest complete version in ``folder``, or of the newest one
+    older than batch ``before``; None when there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = [entry.getPath().getName() for entry in fs.listStatus(path)]
+    batches = sorted((int(name.removeprefix("lot-")) for name in names if name.startswith("lot-")), reverse=True)
+    for batch in batches:
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/lot-{batch}/_SUCCESS")
+        if (before is None or batch < before) and fs.exists(done):
+            return f"{folder}/lot-{batch}"
+    return None
+
+
+def write_version(table: DataFrame, folder: str, batch: int) -> None:
+    """Write ``table`` as the version of ``batch``, replacing an earlier attempt."""
+    table.write.mode("overwrite").parquet(f"{folder}/lot-{batch}")
