@@ -32,8 +32,10 @@ from momoflow.sources.tables import read_table
 #: Rounds whose running totals one task computes.
 ROUNDS_PER_BLOCK = 4096
 #: Distinct units of text whose ids a worker remembers before it starts over.
-CACHED_UNITS = 2_000_000
+CACHED_UNITS = 750_000
 UNITS_PER_TEXT = 64
+#: Text that is tokenized at once; more of it repeats more units.
+TOKENIZED_BYTES = 1 << 20
 
 
 #: Bytes that may stand in a word whose letter runs can be encoded apart. An
@@ -142,7 +144,7 @@ def tokenize_queues(documents: DataFrame, definition: str, end_id: int) -> DataF
         tokenizer, task, queued = word_tokenizer(definition), TaskContext.get().partitionId(), {}
         for batch in batches:
             row = 0
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), TOKENIZED_BYTES):
                 ids, offsets = tokenizer.encode(part, end_id)
                 rows = batch.slice(row, len(part))
                 row += len(part)

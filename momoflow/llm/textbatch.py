@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+#: Tables of powers up to this length are kept for the next slice.
+KEPT_POWERS = 1 << 21
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: Bytes of a word between white space.
@@ -98,7 +100,7 @@ def _powers(base: int, n: int, cache: dict[int, np.ndarray] = {}) -> np.ndarray:
         steps = np.full(max(n, 1), base, np.uint64)
         steps[0] = 1
         table = np.multiply.accumulate(steps)
-        if n > 2 * SLICE_BYTES:
+        if n > KEPT_POWERS:
             return table
         cache[base] = table
     return cache[base][:n]
