@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from momoflow import schema as S
+from momoflow.session import stored
 
 
 def approx_distinct_agents(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -71,7 +72,7 @@ def amount_outliers_by_operator(clean: DataFrame, q: float = 0.999) -> DataFrame
     """Clean rows whose amount is strictly above their operator's nearest-rank
     ``q`` percentile amount."""
     rows = clean.filter(F.col("operateur").isNotNull())
-    thresholds = nearest_rank_threshold(rows, "operateur", "montant_fcfa", q)
+    thresholds = stored(nearest_rank_threshold(rows, "operateur", "montant_fcfa", q), "thresholds")
     return rows.join(thresholds, "operateur").filter(F.col("montant_fcfa") > F.col("seuil")).select(
         "id_transaction", F.col("operateur").alias("nom_operateur"), "montant_fcfa",
         F.col("seuil").cast("long").alias("seuil_fcfa"), "statut", "id_agent", "date_heure", "fichier")

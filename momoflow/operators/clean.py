@@ -29,13 +29,6 @@ def _string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def blank_to_null(df: DataFrame) -> DataFrame:
-    """Empty strings and missing-value tokens become null in every text column;
-    whitespace, case and accents are left alone."""
-    text = set(_string_columns(df))
-    return df.select([C.null_token(F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns])
-
-
 def _require(df: DataFrame, cols) -> None:
     missing = [c for c in cols if c not in df.columns]
     if missing:
@@ -107,16 +100,6 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return df.filter(F.col(REASON).isNotNull()).select(*raw.columns, REASON)
 
 
-def split_clean_and_rejected(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one classification: (clean rows, quarantined raw rows)."""
-    return clean_and_enrich(raw), quarantine(raw)
-
-
-def successful(df: DataFrame, status_col: str = "statut") -> DataFrame:
-    """Rows whose status is exactly the precomposed ``Succès``."""
-    return df.filter(F.col(status_col) == S.SUCCESS)
-
-
 def _tok(c: str) -> str:
     tokens = ", ".join("'" + t + "'" for t in ("",) + S.NULL_TOKENS)
     return f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}"

@@ -66,18 +66,27 @@ def warehouse_current_rows(loaded: DataFrame) -> DataFrame:
     return latest_per_key(loaded, "id_transaction", ["charge_le", "id_chargement"], "nb_copies")
 
 
-def latest_status_per_transaction(clean: DataFrame) -> DataFrame:
-    """Current status of each transaction id: the status of its latest received
-    row (ties: the greatest status, null smallest), first and last arrival,
-    rows, and whether two different non-null statuses were seen."""
-    return (
-        clean.filter(F.col("id_transaction").isNotNull())
-        .groupBy("id_transaction")
-        .agg(
-            F.max(F.struct("recu_le", "statut")).getField("statut").alias("statut_final"),
-            F.min("recu_le").alias("premier_recu_le"),
-            F.max("recu_le").alias("dernier_recu_le"),
-            F.count(F.lit(1)).alias("nb_lignes"),
-            F.coalesce(F.min("statut") != F.max("statut"), F.lit(False)).alias("a_change"),
-        )
-    )
+def status_parts(clean: DataFrame) -> DataFrame:
+    """What the current status of each non-null transaction id follows from: latest
+    received row (ties: the greatest status, null smallest), first and last arrival,
+    rows, smallest and greatest status."""
+    return clean.filter(F.col("id_transaction").isNotNull()).groupBy("id_transaction").agg(
+        F.max(F.struct("recu_le", "statut")).alias("_last"), F.min("recu_le").alias("premier_recu_le"),
+        F.max("recu_le").alias("dernier_recu_le"), F.count(F.lit(1)).alias("nb_lignes"),
+        F.min("statut").alias("_smin"), F.max("statut").alias("_smax"))
+
+
+def merged_statuses(parts: DataFrame) -> DataFrame:
+    """Parts of several runs as one row per id."""
+    return parts.groupBy("id_transaction").agg(
+        F.max("_last").alias("_last"), F.min("premier_recu_le").alias("premier_recu_le"),
+        F.max("dernier_recu_le").alias("dernier_recu_le"), F.sum("nb_lignes").alias("nb_lignes"),
+        F.min("_smin").alias("_smin"), F.max("_smax").alias("_smax"))
+
+
+def latest_status(parts: DataFrame) -> DataFrame:
+    """Current status of each transaction id, its first and last arrival, its rows, and
+    whether two different non-null statuses were seen."""
+    return parts.select(
+        "id_transaction", F.col("_last.statut").alias("statut_final"), "premier_recu_le", "dernier_recu_le",
+        "nb_lignes", F.coalesce(F.col("_smin") != F.col("_smax"), F.lit(False)).alias("a_change"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from momoflow import schema as S
 from momoflow.operators.clean import REASON, with_reason
+from momoflow.session import stored
 
 
 def _hours(start: Column, end: Column) -> Column:
@@ -52,14 +53,14 @@ def late_row_monitor(raw: DataFrame, hours: int = S.LATE_HOURS) -> DataFrame:
     of them are more than ``hours`` older than M, the latest event time among
     clean rows of all files that arrived strictly earlier (the watermark an
     event-time window would have reached), with the largest such delay."""
-    c = _classified(raw).filter(F.col("_kept") & F.col("_ts").isNotNull())
-    files = raw.groupBy("fichier").agg(F.min("recu_le").alias("recu_le"))
-    per_arrival = c.groupBy("recu_le").agg(F.max("_ts").alias("_max"))
-    arrivals = files.select("recu_le").distinct().join(per_arrival, "recu_le", "left")
+    c = _classified(raw).withColumn("_ts", F.when(F.col("_kept"), F.col("_ts")))
+    files = stored(c.groupBy("fichier").agg(
+        F.min("recu_le").alias("recu_le"), F.max("_ts").alias("_max")), "file-times")
     earlier = Window.orderBy("recu_le").rowsBetween(Window.unboundedPreceding, -1)
-    marks = arrivals.select("recu_le", F.max("_max").over(earlier).alias("_m"))
-    files = files.join(marks, "recu_le", "left")
-    rows = c.select("fichier", "_ts").join(files.select("fichier", "_m"), "fichier")
+    marks = files.groupBy("recu_le").agg(F.max("_max").alias("_max")).select(
+        "recu_le", F.max("_max").over(earlier).alias("_m"))
+    files = stored(files.join(marks, "recu_le").select("fichier", "recu_le", "_m"), "file-marks")
+    rows = c.filter(F.col("_ts").isNotNull()).select("fichier", "_ts").join(files.select("fichier", "_m"), "fichier")
     too_late = F.col("_m").isNotNull() & _more_than_hours(F.col("_ts"), F.col("_m"), hours)
     per_file = rows.groupBy("fichier").agg(
         F.count(F.lit(1)).alias("nb_propres"),

@@ -36,6 +36,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     window over the per-node rows, one per zone.
     """
     checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -64,10 +65,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             delta = new.agg(F.sum(F.abs(F.col("score") - F.col("prev")))).first()[0]
             s = new.select("node", "score")
             if delta is not None and delta < tol:
-                break
+                return s
         else:
             s = new.select("node", "score")
-    return s
+    raise RuntimeError(f"scores still change by more than {tol} after {max_iter} steps")
 
 
 def zone_flow_rank(clean: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from momoflow import schema as S
 from momoflow.operators.dedup import agent_registry_current
 from momoflow.plans.analytics import month_name
 
@@ -39,11 +38,16 @@ def assign_keys(members: DataFrame, value: str, key: str, start: int = 1, bucket
     )
 
 
-def dim_operateur(clean: DataFrame) -> DataFrame:
-    """One key per distinct non-null operator name, compared exactly."""
-    names = clean.select(F.col("operateur").alias("nom_operateur")).filter(
+def operator_members(clean: DataFrame) -> DataFrame:
+    """Distinct non-null operator names, compared exactly."""
+    return clean.select(F.col("operateur").alias("nom_operateur")).filter(
         F.col("nom_operateur").isNotNull()).distinct()
-    return assign_keys(names, "nom_operateur", "id_operateur").select("id_operateur", "nom_operateur")
+
+
+def dim_operateur(clean: DataFrame) -> DataFrame:
+    """One key per operator name."""
+    return assign_keys(operator_members(clean), "nom_operateur", "id_operateur").select(
+        "id_operateur", "nom_operateur")
 
 
 def date_key(ts: Column) -> Column:
@@ -65,14 +69,17 @@ def zone_members(clean: DataFrame) -> DataFrame:
     return both.filter(F.col("nom_zone").isNotNull()).distinct()
 
 
-def dim_zone(clean: DataFrame, zone_ref: DataFrame) -> DataFrame:
-    """Zones used as sender or recipient, with the region from the lookup
-    (exact name match, else null)."""
-    keyed = assign_keys(zone_members(clean), "nom_zone", "id_zone")
-    return keyed.join(zone_ref.select("nom_zone", "region"), "nom_zone", "left").select(
+def with_region(zones: DataFrame, zone_ref: DataFrame) -> DataFrame:
+    """Keyed zones with the region from the lookup (exact name match, else null)."""
+    return zones.join(zone_ref.select("nom_zone", "region"), "nom_zone", "left").select(
         "id_zone", "nom_zone", "region")
 
 
+def dim_zone(clean: DataFrame, zone_ref: DataFrame) -> DataFrame:
+    """Zones used as sender or recipient, with their region."""
+    return with_region(assign_keys(zone_members(clean), "nom_zone", "id_zone"), zone_ref)
+
+
 def dim_agent(clean: DataFrame, agent_ref: DataFrame) -> DataFrame:
     """Agent codes used in clean rows (``SANS_AGENT`` included), with the
     agent's current registry row, or nulls when not registered."""
@@ -85,88 +92,50 @@ def dim_agent(clean: DataFrame, agent_ref: DataFrame) -> DataFrame:
         "id_agent_cle", "id_agent", "nom_point", "zone_agent", "operateur_agent", "etat")
 
 
-FACT_COLUMNS = ("id_transaction", "id_operateur", "id_date", "id_zone_exp", "id_zone_benef", "id_agent_cle",
-                "montant_fcfa", "frais_fcfa", "montant_net_fcfa", "statut")
-
-
 def fact_transactions(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Every clean row, repeats included, with natural values replaced by the
     dimension keys (null when the natural value is null).
 
-    ``dims`` maps 'operateur', 'zone' and 'agent' to dimension tables.  Left
-    joins keep every row; Spark broadcasts a dimension when its measured size
-    is under the broadcast threshold and shuffles otherwise.
+    ``dims`` maps 'operateur', 'zone' and, where facts carry an agent key,
+    'agent' to dimension tables.  Left joins keep every row; Spark broadcasts a
+    dimension when its measured size is under the broadcast threshold and
+    shuffles otherwise.
     """
     op = dims["operateur"].select(F.col("nom_operateur").alias("operateur"), "id_operateur")
     zexp = dims["zone"].select(F.col("nom_zone").alias("zone_expediteur"), F.col("id_zone").alias("id_zone_exp"))
     zben = dims["zone"].select(F.col("nom_zone").alias("zone_beneficiaire"),
                                F.col("id_zone").alias("id_zone_benef"))
-    ag = dims["agent"].select("id_agent", "id_agent_cle")
     f = (
         clean.join(op, "operateur", "left")
         .join(zexp, "zone_expediteur", "left")
         .join(zben, "zone_beneficiaire", "left")
-        .join(ag, "id_agent", "left")
         .withColumn("id_date", date_key(F.col("date_heure")))
     )
-    return f.select(*FACT_COLUMNS)
+    keys = ["id_operateur", "id_date", "id_zone_exp", "id_zone_benef"]
+    if "agent" in dims:
+        f = f.join(dims["agent"].select("id_agent", "id_agent_cle"), "id_agent", "left")
+        keys.append("id_agent_cle")
+    return f.select("id_transaction", *keys, "montant_fcfa", "frais_fcfa", "montant_net_fcfa", "statut")
 
 
 def build_star(spark: SparkSession, clean: DataFrame, zone_ref: DataFrame, agent_ref: DataFrame,
                out_dir: str) -> dict[str, DataFrame]:
     """Rebuild the four dimensions and the fact together under ``out_dir`` and
     return the written tables, read back.  Keys of one run only match the fact
-    of the same run, so the five tables are always written as a set."""
+    of the same run, so the five tables are always written as a set.  The clean
+    rows are read once per table, so pass a stored layer."""
     dims = {
         "operateur": dim_operateur(clean),
         "date": dim_date(clean),
         "zone": dim_zone(clean, zone_ref),
         "agent": dim_agent(clean, agent_ref),
     }
-    names = {"operateur": "dim_operateur", "date": "dim_date", "zone": "dim_zone", "agent": "dim_agent"}
     written = {}
-    for k, df in dims.items():
-        path = f"{out_dir}/{names[k]}"
-        df.write.mode("overwrite").parquet(path)
-        written[k] = spark.read.parquet(path)
+    for name, table in dims.items():
+        path = f"{out_dir}/dim_{name}"
+        table.write.mode("overwrite").parquet(path)
+        written[name] = spark.read.parquet(path)
     fact_path = f"{out_dir}/faits_transactions"
     fact_transactions(clean, written).write.mode("overwrite").parquet(fact_path)
     written["fact"] = spark.read.parquet(fact_path)
     return written
-
-
-def refresh_star(existing: DataFrame, new_clean: DataFrame, zone_ref: DataFrame) -> DataFrame:
-    """Members of the operator, date and zone dimensions after adding a run.
-
-    ``existing`` holds the rows the current star was built from.  Existing
-    members keep their keys; members only the new rows hold get keys after the
-    dimension's current largest key.  Output: dimension, valeur, cle, nouveau.
-    """
-    def members(df: DataFrame) -> DataFrame:
-        ops = df.select(F.lit("operateur").alias("dimension"), F.col("operateur").alias("valeur"))
-        days = df.filter(F.col("date_heure").isNotNull()).select(
-            F.lit("date").alias("dimension"), F.date_format(F.to_date("date_heure"), "yyyy-MM-dd").alias("valeur"))
-        zones = zone_members(df).select(F.lit("zone").alias("dimension"), F.col("nom_zone").alias("valeur"))
-        return ops.unionByName(days).unionByName(zones).filter(F.col("valeur").isNotNull()).distinct()
-
-    old = members(existing)
-    old_keyed = (
-        assign_keys(old.filter(F.col("dimension") == "operateur"), "valeur", "cle")
-        .unionByName(assign_keys(old.filter(F.col("dimension") == "zone"), "valeur", "cle"))
-        .unionByName(old.filter(F.col("dimension") == "date").withColumn(
-            "cle", F.regexp_replace("valeur", "-", "").cast("int")))
-    )
-    new_only = members(new_clean).join(old, ["dimension", "valeur"], "left_anti")
-    top = old_keyed.groupBy("dimension").agg(F.max("cle").alias("_max"))
-    parts = [old_keyed.withColumn("nouveau", F.lit(False))]
-    for dim in ("operateur", "zone"):
-        fresh = assign_keys(new_only.filter(F.col("dimension") == dim), "valeur", "_k")
-        fresh = fresh.join(top, "dimension", "left").withColumn(
-            "cle", (F.coalesce(F.col("_max"), F.lit(0)) + F.col("_k")).cast("int")).drop("_k", "_max")
-        parts.append(fresh.withColumn("nouveau", F.lit(True)))
-    parts.append(new_only.filter(F.col("dimension") == "date").withColumn(
-        "cle", F.regexp_replace("valeur", "-", "").cast("int")).withColumn("nouveau", F.lit(True)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("dimension", "valeur", "cle", "nouveau")

@@ -160,39 +160,42 @@ def operator_success_rates(clean: DataFrame) -> DataFrame:
         F.desc_nulls_last("taux_succes_pct"), F.asc("nom_operateur"))
 
 
-_KPI_COLUMNS = ("volume_total_fcfa", "nb_mois", "operateur_leader", "part_marche_pct", "zone_leader",
-                "part_volume_pct", "operateur_meilleur_succes", "taux_succes_pct")
-
-
-def _kpi_part(df: DataFrame, **cols: Column) -> DataFrame:
-    types = {"volume_total_fcfa": "bigint", "nb_mois": "bigint", "part_marche_pct": "double",
-             "part_volume_pct": "double", "taux_succes_pct": "double"}
-    return df.select(*[
-        (cols[c] if c in cols else F.lit(None)).cast(types.get(c, "string")).alias(c) for c in _KPI_COLUMNS])
-
-
 def headline_kpis(clean: DataFrame, zone_ref: DataFrame) -> DataFrame:
     """One row: successful volume, months covered, leading operator and its
     share, top sender zone and its share, best success rate and its operator.
 
-    The parts are one-row results combined by a union and a global aggregate,
-    so no join of one-row tables is needed.
+    One aggregation over the rows gives the sums per operator, per sender zone, per
+    month and in total; the figures follow from those few sums.
     """
-    totals = clean.agg(
-        F.coalesce(F.sum(F.when(_is(S.SUCCESS), F.col(AMOUNT))), F.lit(0)).alias("v"),
-        F.count_distinct(F.year("date_heure"), F.month("date_heure")).alias("m"))
-    leader = operator_market_share(clean).limit(1)
-    zone = top_sender_zones(clean, zone_ref, k=1)
-    best = operator_success_rates(clean).filter(F.col("taux_succes_pct").isNotNull()).limit(1)
-    parts = (
-        _kpi_part(totals, volume_total_fcfa=F.col("v"), nb_mois=F.col("m"))
-        .unionByName(_kpi_part(leader, operateur_leader=F.col("nom_operateur"),
-                               part_marche_pct=F.col("part_marche_pct")))
-        .unionByName(_kpi_part(zone, zone_leader=F.col("nom_zone"), part_volume_pct=F.col("part_volume_pct")))
-        .unionByName(_kpi_part(best, operateur_meilleur_succes=F.col("nom_operateur"),
-                               taux_succes_pct=F.col("taux_succes_pct")))
-    )
-    return parts.agg(*[F.first(c, ignorenulls=True).alias(c) for c in _KPI_COLUMNS])
+    keys = clean.select("id_transaction", "operateur", "zone_expediteur", "statut", AMOUNT,
+                        F.year("date_heure").alias("_y"), F.month("date_heure").alias("_m"))
+    sums = keys.groupingSets([["operateur"], ["zone_expediteur"], ["_y", "_m"], []],
+                             "operateur", "zone_expediteur", "_y", "_m").agg(
+        F.grouping_id().alias("_set"), F.sum(F.when(_is(S.SUCCESS), F.col(AMOUNT))).alias("_v"),
+        _count_ids().alias("_n"), _count_if(_is(S.SUCCESS)).alias("_ok"))
+    # Bits of the grouping id, from the left: operator, zone, year, month; 1 where summed over.
+    per_operator = (F.col("_set") == 0b0111) & F.col("operateur").isNotNull()
+    per_zone = (F.col("_set") == 0b1011) & F.col("zone_expediteur").isNotNull()
+    per_month = (F.col("_set") == 0b1100) & F.col("_y").isNotNull()
+    rate = pct(F.col("_ok"), F.col("_n"))
+
+    def best(among: Column, value: Column, name: str) -> Column:
+        """Largest value and its name; ties go to the smallest name."""
+        found = F.struct((-value).alias("minus"), F.col(name).alias("name"), value.alias("value"))
+        return F.min(F.when(among & value.isNotNull(), found))
+
+    figures = sums.agg(
+        F.max(F.when(F.col("_set") == 0b1111, F.col("_v"))).alias("_all"), F.count_if(per_month).alias("nb_mois"),
+        best(per_operator, F.col("_v"), "operateur").alias("_op"),
+        F.sum(F.when(per_operator, F.col("_v"))).alias("_ops"),
+        best(per_zone, F.col("_v"), "zone_expediteur").alias("_zone"),
+        F.sum(F.when(per_zone, F.col("_v"))).alias("_zones"),
+        best(per_operator, rate, "operateur").alias("_rate"))
+    return figures.select(
+        F.coalesce("_all", F.lit(0)).alias("volume_total_fcfa"), "nb_mois",
+        F.col("_op.name").alias("operateur_leader"), pct(F.col("_op.value"), F.col("_ops")).alias("part_marche_pct"),
+        F.col("_zone.name").alias("zone_leader"), pct(F.col("_zone.value"), F.col("_zones")).alias("part_volume_pct"),
+        F.col("_rate.name").alias("operateur_meilleur_succes"), F.col("_rate.value").alias("taux_succes_pct"))
 
 
 # -- operators, agents, channels ----------------------------------------------

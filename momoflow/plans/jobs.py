@@ -12,10 +12,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from momoflow.operators import approx, dedup, files, graph, quality, star, text
+from momoflow.operators import approx, dedup, files, graph, history, quality, star, text
 from momoflow.plans import analytics as A
+from momoflow.plans import star_runs, statuses
 from momoflow.plans import warehouse as W
-from momoflow.session import work_dir
+from momoflow.plans.replay import replay_history
+from momoflow.session import stored, work_dir
 from momoflow.sources import layers
 from momoflow.sources.tables import clean_transactions, raw_transactions, read_table
 
@@ -185,7 +187,9 @@ def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_status_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup.latest_status_per_transaction(_clean(spark, data_dir))
+    table = work_dir(spark, "statuses")
+    statuses.upsert_statuses(spark, _clean(spark, data_dir), table, run=1)
+    return statuses.read_statuses(spark, table)
 
 
 def agent_registry_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,33 +275,59 @@ def partitioned_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return star.build_star(spark, _clean(spark, data_dir), _zones(spark, data_dir), _agents(spark, data_dir),
-                           work_dir(spark, "star"))
-
-
 def dim_operateur_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir)["operateur"]
+    return stored(star.dim_operateur(_clean(spark, data_dir)), "dim_operateur")
 
 
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir)["date"]
+    return stored(star.dim_date(_clean(spark, data_dir)), "dim_date")
 
 
 def dim_zone_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir)["zone"]
+    return stored(star.dim_zone(_clean(spark, data_dir), _zones(spark, data_dir)), "dim_zone")
 
 
 def dim_agent_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir)["agent"]
+    return stored(star.dim_agent(_clean(spark, data_dir), _agents(spark, data_dir)), "dim_agent")
 
 
 def fact_transactions_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir)["fact"]
+    clean = stored(_clean(spark, data_dir), "clean")
+    tables = star.build_star(spark, clean, _zones(spark, data_dir), _agents(spark, data_dir), work_dir(spark, "star"))
+    return tables["fact"]
+
+
+def _refreshed_star(spark: SparkSession, data_dir: str) -> str:
+    """A star of the rows already loaded, to which the run's clean rows are added as run 2."""
+    star_dir = work_dir(spark, "star")
+    star_runs.add_run(spark, _loaded(spark, data_dir), _zones(spark, data_dir), star_dir, run=1)
+    clean = stored(_clean(spark, data_dir), "clean")
+    star_runs.add_run(spark, clean, _zones(spark, data_dir), star_dir, run=2)
+    return star_dir
 
 
 def star_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.refresh_star(_loaded(spark, data_dir), _clean(spark, data_dir), _zones(spark, data_dir))
+    return star_runs.refreshed_members(spark, _refreshed_star(spark, data_dir), run=2)
+
+
+def star_reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star_runs.star_reports(spark, _refreshed_star(spark, data_dir))
+
+
+def conformed_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored(text.conformed_rows(_clean(spark, data_dir)), "clean_conformed")
+
+
+def agent_registration_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.agent_registration_in_force(_clean(spark, data_dir), _agents(spark, data_dir))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.month_close_restatement(_clean(spark, data_dir))
+
+
+def warehouse_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay_history(spark, raw_transactions(spark, data_dir), work_dir(spark, "replay"))
 
 
 def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:

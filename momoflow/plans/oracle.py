@@ -10,6 +10,7 @@ half away from zero is ``sign * ((20000 * |a| + |b|) // (2 * |b|)) / 100``.
 
 from __future__ import annotations
 
+from momoflow.operators.history import AGENT_REGISTRATION_SQL, MONTH_CLOSE_SQL
 from momoflow import schema as S
 from momoflow.operators.clean import CLEAN_ROWS_SQL, QUARANTINE_ROWS_SQL
 
@@ -416,6 +417,9 @@ SELECT r.id_transaction, CAST(r.n AS BIGINT) AS nb_lignes_run, CAST(COALESCE(w.n
 FROM r LEFT JOIN w ON w.id_transaction = r.id_transaction LEFT JOIN same s ON s.id_transaction = r.id_transaction
 """
 
+QUERIES_SQL["agent_registration_in_force"] = AGENT_REGISTRATION_SQL
+QUERIES_SQL["month_close_restatement"] = MONTH_CLOSE_SQL
+
 QUARANTINE_QUERIES = {"rejected_rows_quarantine": "SELECT * FROM quarantined"}
 
 

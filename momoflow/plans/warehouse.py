@@ -4,18 +4,22 @@
 appended again on every run, so a rerun repeats rows.  ``merge_load`` is the
 idempotent alternative: one current row per transaction id.  The target is a
 Parquet table folder, or a JDBC table when the target is a ``jdbc:`` URL.
+
+A merge writes the whole table as a new version in a sub-folder of the target and
+never touches the older ones.  Readers and later appends use the newest complete
+version, or the target folder itself before the first merge.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from momoflow import schema as S
 from momoflow.sources import jdbc
+from momoflow.sources.versions import newest_version, write_version
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +36,7 @@ def _check_target(target: str | None) -> str:
 def read_warehouse(spark: SparkSession, target: str, table: str = "transactions_mobile_money") -> DataFrame:
     if target.startswith("jdbc:"):
         return jdbc.read_table(spark, target, table)
-    return spark.read.parquet(target)
+    return spark.read.parquet(newest_version(spark, target) or target)
 
 
 def seed_warehouse(existing: DataFrame, path: str) -> str:
@@ -48,8 +52,8 @@ def _to_target_columns(df: DataFrame) -> DataFrame:
 def _next_load_id(spark: SparkSession, target: str) -> int:
     """One more than the latest load; 1 when the table folder doesn't exist yet."""
     if not target.startswith("jdbc:"):
-        fs, path, _ = _fs(spark, target)
-        if not fs.exists(path):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+        if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return 1
     current = read_warehouse(spark, target).agg(F.max("id_chargement")).first()[0]
     return int(current or 0) + 1
@@ -72,10 +76,9 @@ def append_load(spark: SparkSession, clean: DataFrame, target: str | None, load_
     if target.startswith("jdbc:"):
         n = jdbc.append(rows, target, "transactions_mobile_money")
     else:
-        from pyspark.sql import Observation
-
         obs = Observation("load")
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
+        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
+            newest_version(spark, target) or target)
         n = int(obs.get["rows"])
     log.info("load: %d rows appended to the warehouse (load %d)", n, load_id)
     return n
@@ -106,40 +109,19 @@ def merged_rows(clean: DataFrame, existing: DataFrame, load_id: int, load_time:
     return src_rows.unionByName(_to_target_columns(kept))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """Swap a fully written folder in place of ``target``: the target is only
-    touched once the new content is complete."""
-    fs, tp, jvm = _fs(spark, target)
-    sp = jvm.org.apache.hadoop.fs.Path(staged)
-    old = jvm.org.apache.hadoop.fs.Path(f"{target}.old-{uuid.uuid4().hex[:8]}")
-    if fs.exists(tp) and not fs.rename(tp, old):
-        raise OSError(f"could not move {target} aside")
-    if not fs.rename(sp, tp):
-        fs.rename(old, tp)
-        raise OSError(f"could not move {staged} to {target}")
-    fs.delete(old, True)
-
-
 def merge_load(spark: SparkSession, clean: DataFrame, target: str | None, load_time: Column | None = None) -> int:
     """Upsert the clean rows into a Parquet warehouse table by transaction id.
 
-    The merged table is written in full next to the target and swapped in only
-    when complete, so a run that fails midway leaves the table as it was.
+    The merged table is written in full as a new version, which readers see only when
+    it is complete, so a run that fails midway leaves the table as it was.
     """
     target = _check_target(target)
     load_id = _next_load_id(spark, target)
     when = load_time if load_time is not None else F.localtimestamp()
     merged = merged_rows(clean, read_warehouse(spark, target), load_id, when)
-    staged = f"{target}.next-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("overwrite").parquet(staged)
-    n = spark.read.parquet(staged).count()
-    replace_folder(spark, staged, target)
+    obs = Observation("merge")
+    write_version(merged.observe(obs, F.count(F.lit(1)).alias("rows")), target, load_id)
+    n = int(obs.get["rows"])
     log.info("merge: warehouse holds %d current rows (load %d)", n, load_id)
     return n
 
@@ -147,19 +129,17 @@ def merge_load(spark: SparkSession, clean: DataFrame, target: str | None, load_t
 def reload_overlap(clean: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per distinct id of the run: its rows in the run and in the warehouse and
     whether it is new, already loaded unchanged, or loaded with other values."""
-    run = clean.filter(F.col("id_transaction").isNotNull())
-    wh = loaded.filter(F.col("id_transaction").isNotNull())
-    run_n = run.groupBy("id_transaction").agg(F.count(F.lit(1)).alias("nb_lignes_run"))
-    wh_n = wh.groupBy("id_transaction").agg(F.count(F.lit(1)).alias("nb_lignes_entrepot"))
-    run_v = run.select("id_transaction", *_COMPARED).distinct().alias("r")
-    wh_v = wh.select("id_transaction", *_COMPARED).distinct().alias("w")
-    cond = F.col("r.id_transaction") == F.col("w.id_transaction")
-    for c in _COMPARED:
-        cond = cond & F.col(f"r.{c}").eqNullSafe(F.col(f"w.{c}"))
-    same = run_v.join(wh_v, cond, "left_semi").select("id_transaction").distinct().withColumn("_same", F.lit(True))
-    out = run_n.join(wh_n, "id_transaction", "left").join(same, "id_transaction", "left")
-    etat = (F.when(F.col("nb_lignes_entrepot").isNull(), "nouveau")
+    sides = [
+        rows.filter(F.col("id_transaction").isNotNull()).select(
+            "id_transaction", *_COMPARED, F.lit(run).alias("_run"), F.lit(1 - run).alias("_table"))
+        for rows, run in ((clean, 1), (loaded, 0))
+    ]
+    versions = sides[0].unionByName(sides[1]).groupBy("id_transaction", *_COMPARED).agg(
+        F.sum("_run").alias("_run"), F.sum("_table").alias("_table"))
+    per_id = versions.groupBy("id_transaction").agg(
+        F.sum("_run").alias("nb_lignes_run"), F.sum("_table").alias("nb_lignes_entrepot"),
+        F.max((F.col("_run") > 0) & (F.col("_table") > 0)).alias("_same"))
+    etat = (F.when(F.col("nb_lignes_entrepot") == 0, "nouveau")
             .when(F.col("_same"), "identique").otherwise("modifie"))
-    return out.select("id_transaction", "nb_lignes_run",
-                      F.coalesce(F.col("nb_lignes_entrepot"), F.lit(0)).cast("long").alias("nb_lignes_entrepot"),
-                      etat.alias("etat"))
+    return per_id.filter(F.col("nb_lignes_run") > 0).select(
+        "id_transaction", "nb_lignes_run", "nb_lignes_entrepot", etat.alias("etat"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/momoflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, job: str) -> DataFrame:
+    """``table`` written to a new folder of ``job`` and read back, so that it is computed
+    once and Spark plans with its measured size."""
+    spark = table.sparkSession
+    path = work_dir(spark, job)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

@@ -4,8 +4,8 @@ Operators land comma-separated UTF-8 files whose header names the columns, in
 any order, sometimes with extra columns or without a required one.  Spark's CSV
 reader binds fields by position using one schema for all files, so files are
 read as lines instead: (file, line number, text).  Each file's header (line 1)
-is parsed once, joined to its data lines, and every field is bound by header
-name.  All of it is built-in expressions; the per-file header table has one
+is parsed once and stored, joined to its data lines, and every field is bound by
+header name.  All of it is built-in expressions; the per-file header table has one
 row per file.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from momoflow import schema as S
+from momoflow.session import stored
 
 # One field: a double-quoted text (quotes doubled inside) or a run of non-commas,
 # starting at the beginning of the line or after a comma.
@@ -70,7 +71,7 @@ def header_report(lines: DataFrame) -> DataFrame:
     lines, lines whose field count differs from the header's, and the verdict
     ('accepte' or 'rejete')."""
     known = F.array(*[F.lit(c) for c in S.FILE_COLUMNS])
-    heads = _headers(lines)
+    heads = stored(_headers(lines), "headers")
     data = lines.filter(F.col("num_ligne") > 1).select("fichier", field_count(F.col("ligne")).alias("_nf"))
     counts = data.join(heads.select("fichier", F.size("entete").alias("_nh")), "fichier").groupBy("fichier").agg(
         F.count(F.lit(1)).alias("nb_lignes_donnees"),
@@ -102,7 +103,7 @@ def extract(lines: DataFrame, extra_columns: list[str] | None = None) -> Extract
     A file missing a required column is rejected whole; a line with more
     fields than its header is rejected; a short line gets nulls.
     """
-    heads = _headers(lines).withColumn("_missing", _missing(F.col("entete")))
+    heads = stored(_headers(lines).withColumn("_missing", _missing(F.col("entete"))), "headers")
     if extra_columns is None:
         names = heads.select(F.explode("entete").alias("c")).distinct().collect()
         known = set(S.FILE_COLUMNS)

@@ -8,7 +8,8 @@ commits per task, so a retried run can repeat rows: use a Parquet warehouse and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def append(df: DataFrame, url: str, table: str, batch_size: int = 500, max_connections: int = 4,
@@ -17,13 +18,13 @@ def append(df: DataFrame, url: str, table: str, batch_size: int = 500, max_conne
     the number of rows written."""
     if not url:
         raise ValueError("JDBC URL is not set")
-    n = df.count()
-    writer = (df.write.format("jdbc").option("url", url).option("dbtable", table)
+    obs = Observation("jdbc")
+    writer = (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("jdbc").option("url", url).option("dbtable", table)
               .option("batchsize", batch_size).option("numPartitions", max_connections))
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.mode("append").save()
-    return n
+    return int(obs.get["rows"])
 
 
 def read_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,

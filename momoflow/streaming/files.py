@@ -2,44 +2,26 @@
 
 Operators land one file per delivery; each file holds raw-layer rows (all
 fields text, plus ``fichier`` and ``recu_le``).  The file source reads files in
-modification-time order, one file per micro-batch by default, so each batch is
-one arrival and the event-time watermark after a batch is the latest event
-time of all earlier arrivals minus the allowed delay.  Progress lives in a
-checkpoint folder: a restarted job resumes after the last committed batch.
-
-Spark's watermark needs a TIMESTAMP column, while event times are zone-less
-(TIMESTAMP_NTZ).  ``as_instant`` maps a zone-less time to the instant with the
-same wall-clock reading in UTC, through epoch microseconds, so no session time
-zone or daylight-saving rule can shift it; ``as_wall_clock`` maps back.
+modification-time order.  Progress lives in a checkpoint folder: a restarted job
+resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from momoflow import schema as S
-from momoflow.functions.rounding import pct
-from momoflow.operators.clean import clean_and_enrich, quarantine
-from momoflow.streaming.versions import newest_version, write_version
+from momoflow.functions.rounding import float_pct_1, truncated_mean
+from momoflow.operators.clean import REASON, clean_and_enrich, quarantine, with_reason
+from momoflow.plans.statuses import read_statuses, upsert_statuses
+from momoflow.sources.versions import newest_version, write_version
 
 
 #: Files are ingested however much older they are than the newest one.
 ANY_AGE = "36500d"
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def as_instant(ntz: Column) -> Column:
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
-
-
-def as_wall_clock(ts: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
-
-
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream of raw rows from the landed files, with the raw schema declared
     up front (files are Parquet, partitioned by ``fichier``)."""
@@ -48,13 +30,7 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
             .option("basePath", landing_dir).parquet(landing_dir).select(*S.RAW_COLUMNS))
 
 
-def landed_batch(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The same landed rows, read as a batch."""
-    return spark.read.schema(S.RAW_SCHEMA).option("basePath", landing_dir).parquet(landing_dir).select(
-        *S.RAW_COLUMNS)
-
-
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -73,7 +49,7 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, out_dir: str, files_
         clean_and_enrich(batch).write.mode("overwrite").parquet(f"{clean_dir}/lot={batch_id}")
         quarantine(batch).write.mode("overwrite").parquet(f"{q_dir}/lot={batch_id}")
 
-    _run(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(write_batch),
+    run_available(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(write_batch),
          f"{out_dir}/_checkpoint")
     return clean_dir
 
@@ -82,80 +58,6 @@ def read_ingested(spark: SparkSession, clean_dir: str) -> DataFrame:
     return spark.read.parquet(clean_dir).drop("lot")
 
 
-# -- event-time windows ---------------------------------------------------------------
-
-def _counted(stream: DataFrame, successes_only: bool) -> DataFrame:
-    rows = clean_and_enrich(stream).filter(F.col("date_heure").isNotNull() & F.col("operateur").isNotNull())
-    if successes_only:
-        rows = rows.filter(F.col("statut") == S.SUCCESS)
-    return rows.withColumn("_t", as_instant(F.col("date_heure")))
-
-
-def _windowed(rows: DataFrame, size: str, slide: str | None, delay: str, successes_only: bool) -> DataFrame:
-    w = F.window("_t", size, slide) if slide else F.window("_t", size)
-    g = rows.withWatermark("_t", delay).groupBy(w.alias("w"), F.col("operateur").alias("nom_operateur"))
-    if successes_only:
-        return g.agg(F.count("id_transaction").alias("nb_transactions"), F.sum("montant_fcfa").alias("volume_fcfa"))
-    return g.agg(F.count(F.lit(1)).alias("nb_lignes"),
-                 F.count_if(F.coalesce(F.col("statut") == S.FAILURE, F.lit(False))).alias("nb_echecs"))
-
-
-def _window_job(spark: SparkSession, landing_dir: str, out_dir: str, size: str, slide: str | None,
-                delay_hours: int, successes_only: bool, files_per_trigger: int) -> DataFrame:
-    """Append finished windows to ``out_dir/windows``; after the run, windows
-    the watermark has not yet closed are added from the counted rows (none of
-    their rows can have been dropped as late), giving the result after all
-    files."""
-    delay = f"{delay_hours} hours"
-    sink = f"{out_dir}/windows"
-    stream = landed_stream(spark, landing_dir, files_per_trigger)
-    agg = _windowed(_counted(stream, successes_only), size, slide, delay, successes_only)
-    _run(agg.writeStream.outputMode("append").format("parquet").option("path", sink), f"{out_dir}/_checkpoint")
-    closed = spark.read.parquet(sink)
-    rows = _counted(landed_batch(spark, landing_dir), successes_only)
-    mark = rows.agg(F.max("_t").alias("m")).first()["m"]
-    if mark is None:
-        return closed
-    wm = F.lit(mark) - F.expr(f"INTERVAL {delay_hours} HOURS")
-    w = F.window("_t", size, slide) if slide else F.window("_t", size)
-    g = rows.groupBy(w.alias("w"), F.col("operateur").alias("nom_operateur"))
-    if successes_only:
-        open_w = g.agg(F.count("id_transaction").alias("nb_transactions"), F.sum("montant_fcfa").alias("volume_fcfa"))
-    else:
-        open_w = g.agg(F.count(F.lit(1)).alias("nb_lignes"),
-                       F.count_if(F.coalesce(F.col("statut") == S.FAILURE, F.lit(False))).alias("nb_echecs"))
-    open_w = open_w.filter(F.col("w.end") > wm).join(
-        closed.select("w", "nom_operateur"), ["w", "nom_operateur"], "left_anti")
-    return closed.unionByName(open_w)
-
-
-def operator_hourly_volume(spark: SparkSession, landing_dir: str, out_dir: str, delay_hours: int = 72,
-                           files_per_trigger: int = 4) -> DataFrame:
-    """Successful count and volume per operator and clock hour of event time.
-
-    Late rows: the watermark after a batch is the latest event time seen
-    minus ``delay_hours``.  With a 72-hour delay, a row up to 48 hours older
-    than the latest event of earlier files is always counted, and one more
-    than 7 days older is never counted as long as the files of one batch
-    arrive within about 70 hours of each other."""
-    r = _window_job(spark, landing_dir, out_dir, "1 hour", None, delay_hours, True, files_per_trigger)
-    return r.select(as_wall_clock(F.col("w.start")).alias("debut_fenetre"),
-                    as_wall_clock(F.col("w.end")).alias("fin_fenetre"), "nom_operateur",
-                    F.col("nb_transactions").cast("long"), F.col("volume_fcfa").cast("long"))
-
-
-def failure_rate_sliding(spark: SparkSession, landing_dir: str, out_dir: str, delay_hours: int = 72,
-                         files_per_trigger: int = 4) -> DataFrame:
-    """Failure rate per operator over one-hour windows sliding every 15
-    minutes; lateness as in ``operator_hourly_volume``."""
-    r = _window_job(spark, landing_dir, out_dir, "60 minutes", "15 minutes", delay_hours, False,
-                    files_per_trigger)
-    return r.select(as_wall_clock(F.col("w.start")).alias("debut_fenetre"),
-                    as_wall_clock(F.col("w.end")).alias("fin_fenetre"), "nom_operateur",
-                    F.col("nb_lignes").cast("long"), F.col("nb_echecs").cast("long"),
-                    pct(F.col("nb_echecs"), F.col("nb_lignes")).alias("taux_echec_pct"))
-
-
 # -- dedup, totals, per-file reports, status table ---------------------------------------
 
 _DEDUP_COLUMNS = ("id_transaction", "date_heure", "operateur", "montant_fcfa", "frais_fcfa", "zone_expediteur",
@@ -201,7 +103,7 @@ def dedup_transactions(spark: SparkSession, landing_dir: str, out_dir: str, hori
                  .agg(F.max("recu_le").alias("recu_le")))
         write_version(table, seen_dir, batch_id)
 
-    _run(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply),
+    run_available(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply),
          f"{out_dir}/_checkpoint")
     return spark.read.parquet(rows_dir).select(*_DEDUP_COLUMNS)
 
@@ -220,16 +122,13 @@ def running_totals(spark: SparkSession, landing_dir: str, out_dir: str, files_pe
     def rewrite(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(rewrite), f"{out_dir}/_checkpoint")
+    run_available(totals.writeStream.outputMode("complete").foreachBatch(rewrite), f"{out_dir}/_checkpoint")
     return spark.read.parquet(table)
 
 
 def file_reports(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 100) -> DataFrame:
     """One run report per landed file, appended as the file arrives; a replayed
     batch replaces its own reports, so each file is reported once."""
-    from momoflow.functions.rounding import float_pct_1, truncated_mean
-    from momoflow.operators.clean import REASON, with_reason
-
     table = f"{out_dir}/reports"
 
     def report(batch: DataFrame, batch_id: int) -> None:
@@ -247,7 +146,7 @@ def file_reports(spark: SparkSession, landing_dir: str, out_dir: str, files_per_
             truncated_mean(F.col("volume_total_fcfa"), F.col("_ok")).alias("montant_moyen_fcfa"),
         ).write.mode("overwrite").parquet(f"{table}/lot={batch_id}")
 
-    _run(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(report),
+    run_available(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(report),
          f"{out_dir}/_checkpoint")
     return spark.read.parquet(table).drop("lot")
 
@@ -259,23 +158,8 @@ def status_upsert(spark: SparkSession, landing_dir: str, out_dir: str, files_per
     table = f"{out_dir}/statuts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_and_enrich(batch).filter(F.col("id_transaction").isNotNull())
-        new = rows.groupBy("id_transaction").agg(
-            F.max(F.struct("recu_le", "statut")).alias("_last"), F.min("recu_le").alias("premier_recu_le"),
-            F.max("recu_le").alias("dernier_recu_le"), F.count(F.lit(1)).alias("nb_lignes"),
-            F.min("statut").alias("_smin"), F.max("statut").alias("_smax"))
-        version = newest_version(spark, table, before=batch_id)
-        current = spark.read.parquet(version) if version else None
-        if current is not None:
-            new = current.unionByName(new).groupBy("id_transaction").agg(
-                F.max("_last").alias("_last"), F.min("premier_recu_le").alias("premier_recu_le"),
-                F.max("dernier_recu_le").alias("dernier_recu_le"), F.sum("nb_lignes").alias("nb_lignes"),
-                F.min("_smin").alias("_smin"), F.max("_smax").alias("_smax"))
-        write_version(new, table, batch_id)
-
-    _run(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(merge),
-         f"{out_dir}/_checkpoint")
-    t = spark.read.parquet(newest_version(spark, table))
-    return t.select("id_transaction", F.col("_last.statut").alias("statut_final"), "premier_recu_le",
-                    "dernier_recu_le", F.col("nb_lignes").cast("long"),
-                    F.coalesce(F.col("_smin") != F.col("_smax"), F.lit(False)).alias("a_change"))
+        upsert_statuses(spark, clean_and_enrich(batch), table, batch_id)
+
+    run_available(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(merge),
+                  f"{out_dir}/_checkpoint")
+    return read_statuses(spark, table)
