@@ -44,19 +44,19 @@ def dataset_audit(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_dataset_audit(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``dataset_audit`` with the distinct count estimated by HyperLogLog++
-    (relative standard deviation ``rsd``), in a single aggregation."""
-    figures = []
-    for name in df.columns:
-        value = _as_text(df, name)
-        figures.append(F.struct(
-            F.lit(name).alias("colonne"), F.count(F.lit(1)).alias("nb_lignes"),
-            F.count_if(value.isNull()).alias("nb_nulls"),
-            F.count_if(F.coalesce(value == "", F.lit(False))).alias("nb_vides"),
-            F.approx_count_distinct(value, rsd).cast("double").alias("nb_distincts_estime"),
-            F.min(value).alias("minimum"), F.max(value).alias("maximum")))
-    return df.agg(F.array(*figures).alias("_f")).select(F.inline("_f"))
+def approx_dataset_audit(df: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """As ``dataset_audit`` with the distinct count estimated by a HyperLogLog sketch of
+    2^``log_buckets`` buckets (14: a relative standard deviation of 0.8%).  The sketch lets
+    Spark combine all figures in hash tables of one entry per column, without a sort."""
+    hashed = F.when(F.col("valeur").isNotNull(), F.xxhash64("valeur"))
+    return _unpivot(df).groupBy("colonne").agg(
+        F.count(F.lit(1)).alias("nb_lignes"),
+        F.count_if(F.col("valeur").isNull()).alias("nb_nulls"),
+        F.count_if(F.coalesce(F.col("valeur") == "", F.lit(False))).alias("nb_vides"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_buckets)).cast("double").alias("nb_distincts_estime"),
+        F.min("valeur").alias("minimum"),
+        F.max("valeur").alias("maximum"),
+    )
 
 
 QUALITY_RULES = ("montant_positif", "colonnes_remplies", "id_present", "id_unique", "statut_connu",
