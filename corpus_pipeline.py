@@ -21,6 +21,8 @@ from momoflow.sources.tables import read_table
 #: A document goes when its quality is below this, or its toxicity at least this.
 MIN_QUALITY = 0.3
 MAX_TOXICITY = 0.5
+#: Texts that share this percentage of their word sequences, or more, are near-duplicates.
+NEAR_PERCENT = 80
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = written(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id"), "near-copies")
+    copies = written(near_duplicate_groups(docs, NEAR_PERCENT).where(~F.col("kept")).select("doc_id"), "near-copies")
     return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
 
 

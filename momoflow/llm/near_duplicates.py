@@ -30,8 +30,8 @@ from momoflow.llm.textbatch import LOWER, TOKEN_BYTES, TextSlice, find_words, mi
 from momoflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: At a similarity of 0.85 two texts fail to share one of 24 bands of 6 with a probability of 1 in 80,000.
-BANDS, BAND_ROWS = 24, 6
+#: Hash functions a band, and the probability that two texts just at the threshold share no band, at most.
+BAND_ROWS, BAND_MISS = 6, 1 / 80_000
 HASHES, BATCH = 512, 64
 MISS_PROBABILITY = 1e-5
 #: Members of a bucket that are compared with each other in one step.
@@ -64,7 +64,12 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bands_needed(percent: int) -> int:
+    """The fewest bands that miss a similarity of `percent` with a probability of at most `BAND_MISS`."""
+    return int(np.ceil(np.log(BAND_MISS) / np.log1p(-((percent / 100) ** BAND_ROWS))))
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row = 0
         for part in text_slices(batch.column("text")):
@@ -74,8 +79,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(len(shingles))
                 sums.append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
                 mixes.append(int(np.bitwise_xor.reduce(mixed(shingles), initial=np.uint64(0)).view(np.int64)))
-                keys = np.arange(1, BANDS + 1).astype(np.uint64)
-                for column in low[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).T:
+                keys = np.arange(1, n_bands + 1).astype(np.uint64)
+                for column in low[: n_bands * BAND_ROWS].reshape(n_bands, BAND_ROWS).T:
                     keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
                 bands.append(keys.view(np.int64) if len(shingles) else keys[:0].view(np.int64))
                 sketches.append(((low * np.uint32(0x85EBCA6B)) >> np.uint32(24)).astype(np.uint8).tobytes() if len(shingles) else b"")
@@ -187,7 +192,7 @@ def _cross_group_pairs(buckets: DataFrame, groups: DataFrame, sketches: DataFram
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
         ids, sketch = rows.column("doc_id"), _sketch_matrix(rows.column("sketch"))
         _, group = np.unique(np.array(rows.column("component").to_pylist()), return_inverse=True)
-        bands = rows.column("bands").flatten().to_numpy().reshape(len(rows), BANDS)
+        bands = rows.column("bands").flatten().to_numpy().reshape(len(rows), -1)
         bucket = rows.column("bucket")[0].as_py()
         second, alone = rows.column("second").to_numpy(zero_copy_only=False), rows.column("alone")[0].as_py()
         found = []
@@ -229,7 +234,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     """
     documents = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    signatures = written(documents.mapInArrow(_signatures, f"doc_id {kind}, n_shingles long, set_sum long, set_mix long, bands array<long>, sketch binary"), "near-signatures")
+    n_bands = bands_needed(percent)
+    signatures = written(documents.mapInArrow(lambda batches: _signatures(batches, n_bands), f"doc_id {kind}, n_shingles long, set_sum long, set_mix long, bands array<long>, sketch binary"), "near-signatures")
     sets = ["n_shingles", "set_sum", "set_mix"]
     usable = signatures.where("doc_id is not null and n_shingles > 0")
     first = written(usable.groupBy(*sets).agg(F.min("doc_id").alias("first")), "near-sets")

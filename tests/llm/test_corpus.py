@@ -48,6 +48,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert all(x.kept == (x.doc_id == x.component_id) for x in found)
 
 
+def test_pipeline_drops_copies_from_a_similarity_of_80_percent(spark):
+    """Of 100 word sequences a copy with n new words at its end shares 100 - n, of 100 + n in all."""
+    words = sentence(104, 1, "ba co der en fi gla hou im ja ke lo mi na or pe qua ri su ta").split()
+    rows = [(1, " ".join(words))] + [(n, " ".join(words[:-n] + [f"new{n}x{k}" for k in range(n)])) for n in (11, 12)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {row.doc_id for row in kept.collect()} == {1, 12}
+    assert all((1 - (percent / 100) ** near_duplicates.BAND_ROWS) ** near_duplicates.bands_needed(percent) <= 1 / 80_000 for percent in (80, 85, 95))
+
+
 def test_groups_of_odd_rows(odd_documents, no_documents):
     found = {(x.doc_id, x.n_shingles > 0, x.component_id, x.kept) for x in near_duplicates.near_duplicate_groups(odd_documents).collect()}
     assert found == {(1, False, 1, True), (2, False, 2, True), (3, False, 3, True), (4, True, 4, True), (5, True, 4, False), (6, True, 6, True), (7, True, 6, False), (None, True, None, True), (8, True, 8, True), (9, True, 9, True)}
