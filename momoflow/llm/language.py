@@ -27,6 +27,14 @@ ITERATIONS = 8
 #: Largest set of languages considered for one text.
 MAX_LANGUAGES = 4
 UNDETERMINED = "und"
+#: A dash, quote, emoji, digit or other character outside ASCII that is no letter, with the marks on it.
+NO_LETTER = r"[^\p{L}\p{M}\x00-\x7F]\p{M}*"
+
+
+def _lettered(text: Column) -> Column:
+    """`text` with only letters outside ASCII, as its words are found by bytes; null without any letter."""
+    text = text.cast("string")
+    return F.when(text.rlike(r"\p{L}"), F.regexp_replace(text, NO_LETTER, " "))
 
 
 def _trigrams(part: TextSlice) -> np.ndarray:
@@ -112,7 +120,7 @@ def train_languages(documents: DataFrame) -> LanguageModel:
         language, slot = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(language.astype(np.int32)), pa.array(slot.astype(np.int32)), pa.array(totals[language, slot])], names=["language", "slot", "n"])
 
-    rows = known.where(draw < part).select("text", "lang").mapInArrow(count, "language int, slot int, n long").groupBy("language", "slot").agg(F.sum("n").alias("n")).toPandas()
+    rows = known.where(draw < part).select(_lettered(F.col("text")).alias("text"), "lang").mapInArrow(count, "language int, slot int, n long").groupBy("language", "slot").agg(F.sum("n").alias("n")).toPandas()
     counts = np.full((1 << TRIGRAM_BITS, len(languages)), 0.5)
     counts[rows["slot"], rows["language"]] += rows["n"]
     return LanguageModel(languages, np.log(counts / counts.sum(0)))
@@ -138,7 +146,7 @@ def detect_language(model: LanguageModel, text: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(names[main], pa.string()), pa.array(np.concatenate(score) if score else [], pa.float64()), languages], names=["lang", "score", "languages"])
 
     detected.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(detected, "lang string, score double, languages array<string>")(text.cast("string"))
+    return F.arrow_udf(detected, "lang string, score double, languages array<string>")(_lettered(text))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

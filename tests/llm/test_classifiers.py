@@ -84,6 +84,9 @@ def test_language_of_single_and_mixed_texts(spark, odd_documents, no_documents):
     found = [row.found for row in mixed.select(language.detect_language(model, F.col("text")).alias("found")).collect()]
     assert found[0].lang == "north" and set(found[0].languages) == {"north", "south"} and 0.55 < found[0].score < 0.8
     assert [x.lang for x in found[1:]] == ["und", "und"]
+    letterless = spark.createDataFrame([(text,) for text in ("— – —", "“12” … 34", "🙂 🙃", "٣٤ ५", "1\u00a0000", "—\n\n🙂 7")], "text string")
+    assert {tuple(row.found) == ("und", 0.0, []) for row in letterless.select(language.detect_language(model, F.col("text")).alias("found")).collect()} == {True}
+    assert letterless.select(language.detect_language(model, F.concat("text", F.lit("\nху")))["lang"].alias("lang")).distinct().collect() == [("south",)]
     right = documents.select("lang", language.detect_language(model, F.col("text")).alias("found")).where("lang = found.lang").count()
     assert right == 200
     for table in (odd_documents, no_documents):
