@@ -24,8 +24,6 @@ from momoflow.sources.tables import read_table
 TRAINING_DOCUMENTS = 1500
 TRIGRAM_BITS = 15
 ITERATIONS = 8
-#: Largest set of languages considered for one text.
-MAX_LANGUAGES = 4
 UNDETERMINED = "und"
 #: A dash, quote, emoji, digit or other character outside ASCII that is no letter, with the marks on it.
 NO_LETTER = r"[^\p{L}\p{M}\x00-\x7F]\p{M}*"
@@ -76,11 +74,13 @@ class LanguageModel:
             found = np.add.reduceat(each, first) / count[:, None]
         order = np.argsort(-found, axis=1, kind="stable")
         best, size = np.full(len(some), -np.inf), np.ones(len(some), int)
-        for n in range(1, min(MAX_LANGUAGES, len(self.languages)) + 1):
-            kept = np.zeros_like(found)
-            np.put_along_axis(kept, order[:, :n], np.take_along_axis(found, order[:, :n], 1) + 1e-12, 1)
-            kept /= kept.sum(1, keepdims=True)
-            value = np.add.reduceat(np.log((kept[text] * likely).sum(1)), first) - (n - 1) * np.log(count + 1) * 2
+        kept, explained, word = np.zeros(len(some)), np.zeros(len(text)), np.arange(len(text))
+        for n in range(1, len(self.languages) + 1):
+            added = order[:, n - 1]
+            share = found[np.arange(len(some)), added] + 1e-12
+            kept += share
+            explained += share[text] * likely[word, added[text]]
+            value = np.add.reduceat(np.log(explained), first) - count * np.log(kept) - (n - 1) * np.log(count + 1) * 2
             better = value > best
             best[better], size[better] = value[better], n
         rank = np.empty_like(order)

@@ -92,3 +92,12 @@ def test_language_of_single_and_mixed_texts(spark, odd_documents, no_documents):
     for table in (odd_documents, no_documents):
         unlearned = language.train_languages(table)
         assert table.select(language.detect_language(unlearned, F.col("text")).alias("f")).where("f.lang = 'und'").count() == table.count()
+
+
+def test_a_text_in_six_languages_names_them_all(spark):
+    syllables = ["ba co der en", "fi gla hou im", "ja ke lo mi", "ху ли ка но", "ми та ро се", "zu wy vex qi"]
+    rows = [(i, sentence(40, i, syllables[i % 6]), f"l{i % 6}") for i in range(300)]
+    model = language.train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    text = " ".join(sentence(100 + 20 * (i == 3), i, part) for i, part in enumerate(syllables))
+    found = spark.createDataFrame([(text,)], "text string").select(language.detect_language(model, F.col("text")).alias("found")).first().found
+    assert found.lang == "l3" and set(found.languages) == {f"l{i}" for i in range(6)} and abs(found.score - 120 / 620) < 0.02
