@@ -38,9 +38,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = written(near_duplicate_groups(docs, NEAR_PERCENT).where(~F.col("kept")).select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
+    """Keep one row of each group of near-duplicates: the one with the smallest id, or any id at all.
+
+    Rows get a key of their own, so that repeated rows and rows without an id are grouped
+    like all others. Texts without words are copies only of those with the same id.
+    """
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(row.cast("string")).alias("content"), F.monotonically_increasing_id().alias("key"))
+    rows = written(docs.select(row.alias("row"), order.alias("order")), "near-rows")
+    key, wordless = F.col("order.key"), F.col("n_shingles") == 0
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), F.col("row.text").alias("text")), NEAR_PERCENT).withColumnRenamed("doc_id", "member")
+    same_id = F.when(wordless, F.col("order.doc_id"))
+    group = [same_id.alias("same_id"), F.when(same_id.isNull(), F.col("component_id")).alias("component")]
+    kept = groups.join(rows.select("order"), F.col("member") == key).groupBy(*group).agg(F.min("order").alias("first")).select(F.col("first.key").alias("kept_key"))
+    return rows.join(written(kept, "near-kept"), key == F.col("kept_key"), "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

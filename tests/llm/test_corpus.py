@@ -57,6 +57,15 @@ def test_pipeline_drops_copies_from_a_similarity_of_80_percent(spark):
     assert all((1 - (percent / 100) ** near_duplicates.BAND_ROWS) ** near_duplicates.bands_needed(percent) <= 1 / 80_000 for percent in (80, 85, 95))
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_of_rows_without_id(spark):
+    a, b, c, d = (sentence(80, i) for i in range(20, 24))
+    rows = [(9, a), (9, a), (None, b), (None, b), (None, b + " end"), (None, c), (10, c), (2, c), (7, d), (7, a + " end"), (3, ""), (3, ""), (4, ""), (None, None)]
+    documents = spark.createDataFrame([(i, text, {"n": "1"}) for i, text in rows], "doc_id long, text string, `a.b` map<string,string>").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    found = Counter((row.doc_id, (row.text or "").removesuffix(" end")) for row in kept.collect())
+    assert kept.columns == documents.columns and found == Counter([(7, a), (None, b), (2, c), (7, d), (3, ""), (4, ""), (None, "")])
+
+
 def test_groups_of_odd_rows(odd_documents, no_documents):
     found = {(x.doc_id, x.n_shingles > 0, x.component_id, x.kept) for x in near_duplicates.near_duplicate_groups(odd_documents).collect()}
     assert found == {(1, False, 1, True), (2, False, 2, True), (3, False, 3, True), (4, True, 4, True), (5, True, 4, False), (6, True, 6, True), (7, True, 6, False), (None, True, None, True), (8, True, 8, True), (9, True, 9, True)}
