@@ -159,3 +159,10 @@ def line_spans(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     end = np.append(start[1:], len(part.data)) - 1
     end[first[1:] - 1] = part.offsets[1:]
     return start, end, first
+
+
+def span_strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The UTF-8 strings of byte spans of `data`."""
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
+    at = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[at]))
