@@ -31,7 +31,6 @@ COVERED_PERCENT = 50
 LISTED = 2000
 #: Bits of the table of frequent parts (16 MB), whatever the corpus.
 FILTER_BITS = 1 << 27
-SLICE_BYTES = 2 << 20
 #: A language's phrases are ranked in this many parts first.
 RANK_PARTS = 64
 
@@ -60,7 +59,7 @@ def frequent_bits(phrases: DataFrame, length: int) -> np.ndarray:
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column("phrase"), SLICE_BYTES):
+            for part in text_slices(batch.column("phrase")):
                 words = find_words(part, WORD_BYTES, LOWER)
                 found = _phrase_bits(words, length)[words.first[:-1]]
                 yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(6)).astype(np.int64)), pa.array(np.left_shift(np.uint64(1), found & np.uint64(63)).view(np.int64))], names=["at", "mask"])
@@ -74,7 +73,7 @@ def frequent_bits(phrases: DataFrame, length: int) -> np.ndarray:
 def _counts(batch: pa.RecordBatch, length: int, parts: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """(lang, phrase, f) of the phrases of `length` words in each slice of the texts of a batch."""
     row = 0
-    for part in text_slices(batch.column("text"), SLICE_BYTES):
+    for part in text_slices(batch.column("text")):
         words = find_words(part, WORD_BYTES, LOWER)
         text = words.text()
         piece = np.cumsum(BREAK_BYTES[part.data])[words.start] + text if len(text) else text
