@@ -188,7 +188,7 @@ def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_status_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work_dir(spark, "statuses")
-    statuses.upsert_statuses(spark, _clean(spark, data_dir), table, run=1)
+    statuses.upsert_statuses(_clean(spark, data_dir), table, run=1)
     return statuses.read_statuses(spark, table)
 
 

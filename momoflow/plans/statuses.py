@@ -1,22 +1,18 @@
-"""The stored current-status table: one row per transaction id."""
+"""The stored current-status table, to which each run adds what it has received."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from momoflow.operators.dedup import latest_status, merged_statuses, status_parts
-from momoflow.sources.versions import newest_version, write_version
+from momoflow.sources.versions import OwnFolders, add_part, read_parts
 
 
-def upsert_statuses(spark: SparkSession, clean: DataFrame, table: str, run: int) -> None:
-    """Merge clean rows into the version before ``run`` and write a new one, so a stop
-    loses nothing and a repeated run changes nothing."""
-    parts = status_parts(clean)
-    version = newest_version(spark, table, before=run)
-    if version:
-        parts = merged_statuses(spark.read.parquet(version).unionByName(parts))
-    write_version(parts, table, run)
+def upsert_statuses(clean: DataFrame, table: str, run: int, own: OwnFolders | None = None) -> None:
+    """Add the clean rows of ``run``: one row for each of their ids.  A repeated run changes nothing."""
+    add_part(status_parts(clean), table, run, merged_statuses, own)
 
 
 def read_statuses(spark: SparkSession, table: str) -> DataFrame:
-    return latest_status(spark.read.parquet(newest_version(spark, table)))
+    """One row per transaction id, merged from all runs."""
+    return latest_status(merged_statuses(read_parts(spark, table)))

@@ -15,7 +15,7 @@ from momoflow import schema as S
 from momoflow.functions.rounding import float_pct_1, truncated_mean
 from momoflow.operators.clean import REASON, clean_and_enrich, quarantine, with_reason
 from momoflow.plans.statuses import read_statuses, upsert_statuses
-from momoflow.sources.versions import newest_version, write_version
+from momoflow.sources.versions import OwnFolders, newest_version, write_version
 
 
 #: Files are ingested however much older they are than the newest one.
@@ -76,10 +76,11 @@ def dedup_transactions(spark: SparkSession, landing_dir: str, out_dir: str, hori
     of its own from the one before, so a batch replayed after a restart rewrites
     the same output.
     """
-    rows_dir, seen_dir = f"{out_dir}/rows", f"{out_dir}/seen"
+    rows_dir, seen_dir, own = f"{out_dir}/rows", f"{out_dir}/seen", OwnFolders(spark)
     horizon = F.expr(f"INTERVAL {horizon_hours} HOURS")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        own.start(batch_id)
         latest = batch.agg(F.max("recu_le")).first()[0]
         if latest is None:
             return
@@ -101,7 +102,7 @@ def dedup_transactions(spark: SparkSession, landing_dir: str, out_dir: str, hori
         table = fresh if seen is None else seen.select("id_transaction", "recu_le").unionByName(fresh)
         table = (table.filter(F.col("recu_le") >= F.lit(latest) - horizon).groupBy("id_transaction")
                  .agg(F.max("recu_le").alias("recu_le")))
-        write_version(table, seen_dir, batch_id)
+        write_version(table, seen_dir, batch_id, own)
 
     run_available(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply),
          f"{out_dir}/_checkpoint")
@@ -117,13 +118,14 @@ def running_totals(spark: SparkSession, landing_dir: str, out_dir: str, files_pe
     totals = ok.groupBy(F.col("operateur").alias("nom_operateur")).agg(
         F.count("id_transaction").alias("nb_transactions"), F.sum("montant_fcfa").alias("volume_total_fcfa"),
         F.max("recu_le").alias("derniere_arrivee"))
-    table = f"{out_dir}/totals"
+    table, own = f"{out_dir}/totals", OwnFolders(spark)
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        own.start(batch_id)
+        write_version(batch, table, batch_id, own)
 
     run_available(totals.writeStream.outputMode("complete").foreachBatch(rewrite), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(table)
+    return spark.read.parquet(newest_version(spark, table))
 
 
 def file_reports(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 100) -> DataFrame:
@@ -152,13 +154,15 @@ def file_reports(spark: SparkSession, landing_dir: str, out_dir: str, files_per_
 
 
 def status_upsert(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 100) -> DataFrame:
-    """Keep a current-status table (one row per transaction id) up to date:
-    each batch merges into the version before its own and writes a new one, so a
-    stop loses nothing and a replayed batch changes nothing."""
-    table = f"{out_dir}/statuts"
+    """Keep a current-status table (one row per transaction id) up to date.
+
+    Each batch adds a part with its own ids only, so what it writes follows its rows,
+    not the table; a stop loses nothing and a replayed batch changes nothing."""
+    table, own = f"{out_dir}/statuts", OwnFolders(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_statuses(spark, clean_and_enrich(batch), table, batch_id)
+        own.start(batch_id)
+        upsert_statuses(clean_and_enrich(batch), table, batch_id, own)
 
     run_available(landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(merge),
                   f"{out_dir}/_checkpoint")
