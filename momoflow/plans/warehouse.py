@@ -5,9 +5,9 @@ appended again on every run, so a rerun repeats rows.  ``merge_load`` is the
 idempotent alternative: one current row per transaction id.  The target is a
 Parquet table folder, or a JDBC table when the target is a ``jdbc:`` URL.
 
-A merge writes the whole table as a new version in a sub-folder of the target and
-never touches the older ones.  Readers and later appends use the newest complete
-version, or the target folder itself before the first merge.
+The first merge puts the table into buckets by transaction id, in sub-folders of the
+target; later merges rewrite only the buckets that hold ids of the run.  Readers and
+later appends use the buckets from then on, and the target folder itself before.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from momoflow import schema as S
+from momoflow.session import stored
 from momoflow.sources import jdbc
-from momoflow.sources.versions import newest_version, write_version
+from momoflow.sources.buckets import ROWS_PER_BUCKET, BucketTable, bucket_of, buckets_for
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +34,15 @@ def _check_target(target: str | None) -> str:
     return target
 
 
+def _bucket_table(spark: SparkSession, target: str) -> BucketTable:
+    return BucketTable(spark, target, "id_transaction", S.WAREHOUSE_SCHEMA)
+
+
 def read_warehouse(spark: SparkSession, target: str, table: str = "transactions_mobile_money") -> DataFrame:
     if target.startswith("jdbc:"):
         return jdbc.read_table(spark, target, table)
-    return spark.read.parquet(newest_version(spark, target) or target)
+    table = _bucket_table(spark, target)
+    return table.read() if table.buckets else spark.read.schema(S.WAREHOUSE_SCHEMA).parquet(target)
 
 
 def seed_warehouse(existing: DataFrame, path: str) -> str:
@@ -52,6 +58,9 @@ def _to_target_columns(df: DataFrame) -> DataFrame:
 def _next_load_id(spark: SparkSession, target: str) -> int:
     """One more than the latest load; 1 when the table folder doesn't exist yet."""
     if not target.startswith("jdbc:"):
+        table = _bucket_table(spark, target)
+        if table.buckets:
+            return table.load + 1
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
         if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return 1
@@ -75,54 +84,56 @@ def append_load(spark: SparkSession, clean: DataFrame, target: str | None, load_
     rows = _to_target_columns(_stamped(clean, load_id, when))
     if target.startswith("jdbc:"):
         n = jdbc.append(rows, target, "transactions_mobile_money")
+    elif (table := _bucket_table(spark, target)).buckets:
+        n = table.write(rows, load_id, table.buckets) - table.rows
     else:
         obs = Observation("load")
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-            newest_version(spark, target) or target)
+        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
         n = int(obs.get["rows"])
     log.info("load: %d rows appended to the warehouse (load %d)", n, load_id)
     return n
 
 
-def merged_rows(clean: DataFrame, existing: DataFrame, load_id: int, load_time: Column) -> DataFrame:
-    """One row per transaction id of either side: the latest source row (by
-    arrival, then greatest status) with the new load id, else the target's
-    latest row unchanged.  Rows with a null id are left out."""
-    src = clean.filter(F.col("id_transaction").isNotNull())
-    src_best = (
-        src.groupBy("id_transaction")
-        .agg(F.max_by(F.struct(*src.columns),
-                      F.struct("recu_le", "statut", *[c for c in src.columns if c not in ("recu_le", "statut")]))
-             .alias("_r"))
-        .select("_r.*")
-    )
-    src_rows = _to_target_columns(_stamped(src_best, load_id, load_time))
-    tgt = existing.filter(F.col("id_transaction").isNotNull())
-    tgt_best = (
-        tgt.groupBy("id_transaction")
-        .agg(F.max_by(F.struct(*tgt.columns), F.struct(
-            "charge_le", "id_chargement", *[c for c in tgt.columns if c not in ("charge_le", "id_chargement")]))
-             .alias("_r"))
-        .select("_r.*")
-    )
-    kept = tgt_best.join(src_best.select("id_transaction"), "id_transaction", "left_anti")
-    return src_rows.unionByName(_to_target_columns(kept))
+def latest_received(clean: DataFrame) -> DataFrame:
+    """The latest row of each non-null transaction id (by arrival, then greatest status)."""
+    rest = [c for c in clean.columns if c not in ("recu_le", "statut")]
+    return (clean.filter(F.col("id_transaction").isNotNull()).groupBy("id_transaction")
+            .agg(F.max_by(F.struct(*clean.columns), F.struct("recu_le", "statut", *rest)).alias("_r")).select("_r.*"))
+
+
+def merged_rows(latest: DataFrame, existing: DataFrame, load_id: int, load_time: Column) -> DataFrame:
+    """One row per transaction id of either side: that of ``latest`` with the new load
+    id, else the target's latest row unchanged.  Rows with a null id are left out."""
+    order = F.struct("charge_le", "id_chargement", *[c for c in existing.columns if c not in ("charge_le", "id_chargement")])
+    kept = (existing.filter(F.col("id_transaction").isNotNull())
+            .join(latest.select("id_transaction"), "id_transaction", "left_anti").groupBy("id_transaction")
+            .agg(F.max_by(F.struct(*existing.columns), order).alias("_r")).select("_r.*"))
+    return _to_target_columns(_stamped(latest, load_id, load_time)).unionByName(_to_target_columns(kept))
 
 
 def merge_load(spark: SparkSession, clean: DataFrame, target: str | None, load_time: Column | None = None) -> int:
-    """Upsert the clean rows into a Parquet warehouse table by transaction id.
+    """Upsert the clean rows into a Parquet warehouse table by transaction id; return its rows.
 
-    The merged table is written in full as a new version, which readers see only when
-    it is complete, so a run that fails midway leaves the table as it was.
+    Only buckets that hold ids of the run are read and rewritten.  Readers see the result
+    when all of it is written, so a run that fails midway leaves the table as it was.
     """
     target = _check_target(target)
+    if target.startswith("jdbc:"):
+        raise ValueError("a merge needs a Parquet table: a JDBC table can only be appended to")
     load_id = _next_load_id(spark, target)
     when = load_time if load_time is not None else F.localtimestamp()
-    merged = merged_rows(clean, read_warehouse(spark, target), load_id, when)
-    obs = Observation("merge")
-    write_version(merged.observe(obs, F.count(F.lit(1)).alias("rows")), target, load_id)
-    n = int(obs.get["rows"])
-    log.info("merge: warehouse holds %d current rows (load %d)", n, load_id)
+    latest = stored(latest_received(clean), "merge_source")
+    table = _bucket_table(spark, target)
+    if not table.buckets or table.rows > 2 * ROWS_PER_BUCKET * table.buckets:
+        existing = read_warehouse(spark, target) if load_id > 1 else spark.createDataFrame([], S.WAREHOUSE_SCHEMA)
+        buckets = buckets_for(existing.count() + latest.count())
+        touched = range(table.buckets)
+    else:
+        buckets = table.buckets
+        touched = [row[0] for row in latest.select(bucket_of(F.col("id_transaction"), buckets)).distinct().collect()]
+        existing = table.read(touched)
+    n = table.write(merged_rows(latest, existing, load_id, when), load_id, buckets, touched)
+    log.info("merge: %d of %d buckets written, %d current rows (load %d)", len(touched) or buckets, buckets, n, load_id)
     return n
 
 
