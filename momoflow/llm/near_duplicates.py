@@ -13,17 +13,20 @@ sets' Jaccard similarity reaches a threshold, and linked documents form groups.
 
 A comparison reads sketches batch by batch and stops once the posterior probability
 of reaching the threshold falls under `MISS_PROBABILITY`. Pairs that survive are
-verified on the full shingle sets of their texts.
+verified on the full shingle sets of their texts. In step 3 the texts that have such pairs
+come to their block once each, and only links that join two groups leave it, so many
+texts just under the threshold don't multiply into rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from momoflow.llm.tables import written
 from momoflow.llm.textbatch import LOWER, TOKEN_BYTES, TextSlice, find_words, mixed, ngram_hashes, text_slices
@@ -170,17 +173,16 @@ def linked_groups(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _cross_group_pairs(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs (a, b) that share a bucket but not yet a group.
+def _blocks(buckets: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, dealt out to units of comparison.
 
-    A bucket of up to `BLOCK` members is one comparison block. A larger one is split
-    by a hash of the id, and each pair of its blocks is a task's unit of work. Texts
-    that share several buckets are compared in the first of them only.
+    A bucket of up to `BLOCK` members is one unit. A larger one is split by a hash of the
+    id, and each pair of its parts is a unit: members of the `second` part meet those of the
+    first, or all meet all where a unit is `alone`.
     """
-    needed = matches_needed(percent)
     placed = buckets.select("bucket", "doc_id").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low != high")
-    blocks = (
+    return (
         placed.join(open_buckets.select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "bucket")
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -189,39 +191,82 @@ def _cross_group_pairs(buckets: DataFrame, groups: DataFrame, sketches: DataFram
         .select("unit", (F.col("own") > F.col("other")).alias("second"), (F.col("own") == F.col("other")).alias("alone"), "bucket", "bands", "doc_id", "component", "sketch")
     )
 
-    def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids, sketch = rows.column("doc_id"), _sketch_matrix(rows.column("sketch"))
-        _, group = np.unique(np.array(rows.column("component").to_pylist()), return_inverse=True)
-        bands = rows.column("bands").flatten().to_numpy().reshape(len(rows), -1)
-        bucket = rows.column("bucket")[0].as_py()
-        second, alone = rows.column("second").to_numpy(zero_copy_only=False), rows.column("alone")[0].as_py()
-        found = []
-        for i in range(len(rows)) if alone else np.flatnonzero(~second):
-            others = np.arange(i + 1, len(rows)) if alone else np.flatnonzero(second)
-            others = others[group[others] != group[i]]
-            others = others[bands[i, (bands[others] == bands[i]).argmax(1)] == bucket]
-            found += [(i, others[k]) for k in plausible(np.broadcast_to(sketch[i], (len(others), HASHES)), sketch[others], needed)]
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
-
-    def per_unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _group_numbers(rows: pa.RecordBatch) -> np.ndarray:
+    return np.unique(np.array(rows.column("component").to_pylist()), return_inverse=True)[1]
+
+
+def _likely_partners(rows: pa.RecordBatch, group: np.ndarray, needed: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of a unit, the rows of other groups that may be similar enough.
+
+    `group` may change between two rows. Texts that share several buckets are compared in
+    the first of them only.
+    """
+    sketch, bands = _sketch_matrix(rows.column("sketch")), rows.column("bands").flatten().to_numpy().reshape(len(rows), -1)
+    bucket, alone = rows.column("bucket")[0].as_py(), rows.column("alone")[0].as_py()
+    second = rows.column("second").to_numpy(zero_copy_only=False)
+    for i in range(len(rows)) if alone else np.flatnonzero(~second):
+        others = np.arange(i + 1, len(rows)) if alone else np.flatnonzero(second)
+        others = others[group[others] != group[i]]
+        others = others[bands[i, (bands[others] == bands[i]).argmax(1)] == bucket]
+        others = others[plausible(np.broadcast_to(sketch[i], (len(others), HASHES)), sketch[others], needed)]
+        if len(others):
+            yield i, others
+
+
+def _joining_links(rows: pa.RecordBatch, needed: np.ndarray, percent: int) -> pa.RecordBatch:
+    """Verified links (a, b) of a unit, each between two groups that no earlier one has joined."""
+    sets = [found for part in text_slices(rows.column("text")) for found in shingle_sets(part)]
+    group, links = _group_numbers(rows), []
+    for i, others in _likely_partners(rows, group, needed):
+        sizes = np.array([len(sets[k]) for k in others])
+        shingles = np.concatenate([sets[k] for k in others])
+        found = sets[i][np.minimum(np.searchsorted(sets[i], shingles), len(sets[i]) - 1)] == shingles
+        shared = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+        for k in others[100 * shared >= percent * (len(sets[i]) + sizes - shared)]:
+            if group[k] != group[i]:
+                links.append((i, k))
+                group[group == group[k]] = group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    ids = rows.column("doc_id")
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
+
+
+def _per_unit(rows: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
+    """`compare` over the rows of each unit."""
+
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by unit; a unit may reach into the next batch."""
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([rest, batch] if rest is not None else [batch]).combine_chunks()
             if not len(table):
                 continue
-            rows = table.to_batches()[0]
-            unit = rows.column("unit").to_numpy()
+            found = table.to_batches()[0]
+            unit = found.column("unit").to_numpy()
             starts = np.concatenate([[0], np.flatnonzero(np.diff(unit)) + 1])
             for a, b in zip(starts[:-1], starts[1:]):
-                yield compare(rows.slice(a, b - a))
-            rest = rows.slice(starts[-1])
+                yield compare(found.slice(a, b - a))
+            rest = found.slice(starts[-1])
         if rest is not None:
             yield compare(rest)
 
-    kind = buckets.schema["doc_id"].dataType.simpleString()
-    return blocks.repartition("unit").sortWithinPartitions("unit").mapInArrow(per_unit, f"a {kind}, b {kind}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(units, schema)
+
+
+def _cross_group_links(blocks: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between texts that share a bucket but not yet a group: enough of them to join all groups that links join."""
+    needed = matches_needed(percent)
+
+    def involved(rows: pa.RecordBatch) -> pa.RecordBatch:
+        pairs = [np.append(others, i) for i, others in _likely_partners(rows, _group_numbers(rows), needed)]
+        return rows.take(pa.array(np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)))
+
+    likely = written(_per_unit(blocks, involved, blocks.schema), "near-likely")
+    texts = written(documents.join(likely.select("doc_id").distinct(), "doc_id", "left_semi"), "near-likely-texts")
+    kind = blocks.schema["doc_id"].dataType.simpleString()
+    links = _per_unit(likely.join(texts, "doc_id").select(*likely.columns, "text"), lambda rows: _joining_links(rows, needed, percent), f"a {kind}, b {kind}")
+    return written(links, "near-links")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -247,7 +292,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     with_head = buckets.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _verified(_likely_pairs(with_head, sketches, percent), documents, percent)
-    rest = _verified(_cross_group_pairs(buckets, linked_groups(links), sketches, percent), documents, percent)
+    rest = _cross_group_links(_blocks(buckets, linked_groups(links), sketches), documents, percent)
     groups = linked_groups(links.unionAll(rest))
     return (
         signatures.select("doc_id", *sets).join(first, sets, "left")

@@ -48,6 +48,27 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert all(x.kept == (x.doc_id == x.component_id) for x in found)
 
 
+def test_rows_follow_the_number_of_texts_just_under_the_threshold(spark, monkeypatch):
+    """Of twice as many texts with a similarity of 72 percent to each other, no step writes more than about twice the rows."""
+    write, rows = near_duplicates.written, Counter()
+
+    def counted(table, job):
+        table = write(table, job)
+        rows[job] = max(rows[job], table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "written", counted)
+    common, sizes = sentence(172, 6), []
+    for n in (60, 120):
+        rows.clear()
+        texts = [(i, f"{common} {sentence(28, 1000 + i)}") for i in range(n)] + [(n + 1, f"{common} {sentence(28, 1000)} end")]
+        found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), 80)
+        assert found.where("not kept").count() == 1
+        sizes.append(dict(rows))
+    assert sizes[0]["near-likely"] > 60
+    assert all(sizes[1][job] <= 2.5 * sizes[0][job] + 20 for job in sizes[1]), sizes
+
+
 def test_pipeline_drops_copies_from_a_similarity_of_80_percent(spark):
     """Of 100 word sequences a copy with n new words at its end shares 100 - n, of 100 + n in all."""
     words = sentence(104, 1, "ba co der en fi gla hou im ja ke lo mi na or pe qua ri su ta").split()
