@@ -10,6 +10,7 @@ labels for the whole page. It learns from `labelled_pages`.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -28,6 +29,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content a reader doesn't see as text.
 HIDDEN = frozenset("script style title template noscript svg math iframe object select textarea".split())
+#: Hidden elements that a closing slash in the start tag ends, like all those inside them.
+FOREIGN = frozenset(["svg", "math"])
 #: Elements that end at the start of the next one of their kind, or when their parent ends.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: A new paragraph also ends at the start of these.
@@ -59,21 +62,26 @@ class PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, frozenset[int], int, bool]] = []
         self.open: list[tuple[str, frozenset[int], bool]] = [("", frozenset(), False)]
+        #: Places in `open` of the elements that aren't inline, and how many elements of each name are open.
+        self.outer, self.names = [0], Counter()
         self.text: list[str] = []
         self.linked = self.hidden = self.links = 0
 
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            block = next(x for x in reversed(self.open) if x[0] not in INLINE)
+            block = self.open[self.outer[-1]]
             self.blocks.append((text, block[1], self.linked, block[2]))
         self.text, self.linked = [], 0
 
     def _pop(self, at: int) -> None:
         """Close the open elements from `at` on."""
-        if any(name not in INLINE for name, _, _ in self.open[at:]):
+        if self.outer[-1] >= at:
             self._end_block()
+        while self.outer[-1] >= at:
+            self.outer.pop()
         for name, _, _ in self.open[at:]:
+            self.names[name] -= 1
             self.hidden -= name in HIDDEN
             self.links -= name == "a"
         del self.open[at:]
@@ -82,17 +90,17 @@ class PageBlocks(HTMLParser):
         if tag in INLINE and tag in VOID:
             self.text.append(" ")
             return
-        if tag not in INLINE:
+        inline = tag in INLINE or tag in FOREIGN or self.hidden > 0
+        if not inline:
             self._end_block()
             closes = CLOSES.get(tag, frozenset()) | ({"p"} if tag in ENDS_PARAGRAPH else frozenset())
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at][0] in closes:
-                    self._pop(at)
-                    break
-                if self.open[at][0] not in INLINE:
-                    break
+            if self.open[self.outer[-1]][0] in closes:
+                self._pop(self.outer[-1])
         if tag in VOID:
             return
+        if not inline:
+            self.outer.append(len(self.open))
+        self.names[tag] += 1
         _, found, main = self.open[-1]
         new = {_FEATURES[tag]} if tag in _FEATURES else set()
         for name, value in attrs:
@@ -105,8 +113,12 @@ class PageBlocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN or any(self.names[name] for name in FOREIGN):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.names[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 self._pop(at)

@@ -135,7 +135,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall:
     """The k nearest rows of `vectors` (vec_id, embedding) for each row that `queries` selects.
 
     Returns query_id, rank (from 1), vec_id and score, the cosine in double
-    precision. A row is no neighbour of itself; with fewer than k others, all are
+    precision. A row is no neighbour of itself, and a repeated query row counts once; with fewer than k others, all are
     returned. Rows without an id and vectors that are null,
     zero, not finite or of another length than most take no part.
     """
@@ -160,7 +160,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall:
     for function in (placed, visited):
         function.__annotations__ = {"found": pa.Array, "return": pa.Array}
     indexed = written(usable.withColumn("leaf", F.arrow_udf(placed, "int")("vector")), "nearest-index")
-    asked = written(usable.where(queries).select(F.col("vec_id").alias("query_id"), "vector", F.explode(F.arrow_udf(visited, "array<int>")("vector")).alias("leaf")), "nearest-queries")
+    asked = written(usable.where(queries).dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), "vector", F.explode(F.arrow_udf(visited, "array<int>")("vector")).alias("leaf")), "nearest-queries")
 
     # Large leaves, and leaves that many queries visit, are split into blocks on both sides.
     blocks = written(

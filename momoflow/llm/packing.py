@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from momoflow.llm.tables import written
-from momoflow.llm.textbatch import ASCII_LETTERS, LOWER, TOKEN_BYTES, TextSlice, Words, find_words, text_slices
+from momoflow.llm.textbatch import ASCII_LETTERS, LOWER, TOKEN_BYTES, TextSlice, Words, find_words, mixed, text_slices
 from momoflow.sources.tables import read_table
 
 #: Rounds whose running totals one task computes.
@@ -59,6 +59,10 @@ def find_units(part: TextSlice) -> tuple[Words, np.ndarray]:
     breaks = np.zeros(len(data), bool)
     breaks[1:] = (letter[1:] != letter[:-1]) & plain[1:] & plain[:-1]
     units = find_words(part, TOKEN_BYTES, LOWER, breaks)
+    marks = np.concatenate([[0], np.cumsum(data == ord("<"))])
+    if marks[-1]:  # may be special tokens, which are known in one spelling only
+        special = marks[units.end] > marks[units.start]
+        units.hash[special] = mixed(find_words(part, TOKEN_BYTES, breaks=breaks).hash[special])
     inside = np.concatenate([[0], np.cumsum(~letter)])
     return units, inside[units.end] == inside[units.start]
 

@@ -27,7 +27,6 @@ TRAINING_DOCUMENTS = 5000
 THRESHOLDS = 40
 MIN_PRECISION = 0.9
 MIN_COVERED = 3
-MAX_RULES = 12
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _CONTINUED = (np.arange(256) & 0xC0) == 0x80
@@ -109,8 +108,8 @@ class Condition:
 
     def column(self) -> Column:
         over, under = RATIOS[self.statistic]
-        limit = F.lit(self.threshold) * (F.col(under) if under else F.lit(1))
-        return F.col(over) >= limit if self.at_least else F.col(over) <= limit
+        found = F.col(over) / (F.greatest(F.col(under), F.lit(1)) if under else F.lit(1))
+        return found >= self.threshold if self.at_least else found <= self.threshold
 
 
 def _covered(rule: list[Condition], values: dict[str, np.ndarray]) -> np.ndarray:
@@ -123,7 +122,7 @@ def _covered(rule: list[Condition], values: dict[str, np.ndarray]) -> np.ndarray
 def _grow(values: dict[str, np.ndarray], bad: np.ndarray) -> list[Condition]:
     """Add the condition of most information gain until no good document is covered."""
     rule, inside = [], np.ones(len(bad), bool)
-    while (inside & ~bad).any() and len(rule) < 4:
+    while (inside & ~bad).any():
         before = np.log2((bad & inside).sum() / inside.sum())
         best = (0.0, None)
         for name, found in values.items():
@@ -147,7 +146,7 @@ def learn_rules(rows: pd.DataFrame) -> list[list[Condition]]:
     bad = rows["label"].to_numpy() == 0
     growing = np.arange(len(rows)) % 3 > 0
     left, rules = np.ones(len(rows), bool), []
-    while len(rules) < MAX_RULES and (bad & left & growing).sum() >= MIN_COVERED:
+    while (bad & left & growing).sum() >= MIN_COVERED:
         use = left & growing
         rule = _grow({name: found[use] for name, found in values.items()}, bad[use])
 
