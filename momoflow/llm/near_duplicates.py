@@ -263,7 +263,8 @@ def _cross_group_links(blocks: DataFrame, documents: DataFrame, percent: int) ->
         return rows.take(pa.array(np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)))
 
     likely = written(_per_unit(blocks, involved, blocks.schema), "near-likely")
-    texts = written(documents.join(likely.select("doc_id").distinct(), "doc_id", "left_semi"), "near-likely-texts")
+    ids = written(likely.select("doc_id").distinct(), "near-likely-ids")
+    texts = written(documents.join(ids, "doc_id", "left_semi"), "near-likely-texts")
     kind = blocks.schema["doc_id"].dataType.simpleString()
     links = _per_unit(likely.join(texts, "doc_id").select(*likely.columns, "text"), lambda rows: _joining_links(rows, needed, percent), f"a {kind}, b {kind}")
     return written(links, "near-links")
