@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from momoflow import schema as S
 from momoflow.operators.quality import report_row
 from momoflow.plans import warehouse as W
 from momoflow.sources import csv as csvsrc
@@ -40,3 +41,13 @@ def run_daily_batch(spark: SparkSession, lines: DataFrame, root: str, target: st
              F.lit(cl.clean_rows).cast("long").alias("nb_lignes_propres"), "_ok", "volume_total_fcfa")
     stamp = F.lit(now) if now is not None else F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm")
     return layers.write_report(report_row(totals, stamp), f"{root}/rapport_quotidien.json")
+
+
+def clean_landed_files(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
+    """Take the CSV files of a folder through to the clean layer under ``root``; return its rows.
+
+    One row per record, whatever lines it runs over, with ``fichier``, the file it came from.
+    """
+    extracted = csvsrc.extract_to_raw(csvsrc.landed_lines(spark, landing_dir), f"{root}/raw/transactions_raw")
+    raw = spark.read.parquet(extracted.raw_path).select(*S.FILE_COLUMNS, "fichier")
+    return spark.read.parquet(layers.write_clean_layer(raw, f"{root}/clean").clean_path)

@@ -3,62 +3,77 @@
 Operators land comma-separated UTF-8 files whose header names the columns, in
 any order, sometimes with extra columns or without a required one.  Spark's CSV
 reader binds fields by position using one schema for all files, so files are
-read as lines instead: (file, line number, text).  Each file's header (line 1)
-is parsed once and stored, joined to its data lines, and every field is bound by
-header name.  All of it is built-in expressions; the per-file header table has one
-row per file.
+read as records instead: (file, line number, text), a line break inside quotes
+being part of the record.  Spark's CSV parser splits each record into fields, and
+every field is bound by the name that its file's header (line 1) gives its place.
+The per-file header table has one row per file.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from momoflow import schema as S
 from momoflow.session import stored
 
-# One field: a double-quoted text (quotes doubled inside) or a run of non-commas,
-# starting at the beginning of the line or after a comma.
-FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
-QUOTED_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"'
+#: Quotes are doubled inside quoted fields, and values keep their white space and line breaks.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true"}
+#: Added as a last field before a record is split, to tell how many it had.
+END = "\u0003"
 
 
 def landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the landed files under ``path``: fichier (file name),
-    num_ligne (1-based) and ligne.  Each file is read whole by one task, so
-    files are expected to be of ordinary size; quoted line breaks are not
-    supported."""
+    """Records of the landed files under ``path``: fichier (file name), num_ligne
+    (number of the record's first line) and ligne.  Each file is read whole by one
+    task, so files are expected to be of ordinary size."""
     files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("fichier"), "value")
-    lines = files.select("fichier", F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")))
-    return lines.select("fichier", (F.col("pos") + 1).cast("int").alias("num_ligne"), F.col("col").alias("ligne"))
+    lines = files.select(F.url_decode("fichier").alias("fichier"), F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n")))
+    return whole_records(lines.select("fichier", (F.col("pos") + 1).cast("int").alias("num_ligne"), F.col("col").alias("ligne")))
 
 
-def split_fields(line: Column) -> Column:
-    """Field values of a CSV line: quotes removed, doubled quotes undone, an
-    empty field as null."""
-    return F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), F.lit(1)), _unquote)
+def whole_records(lines: DataFrame) -> DataFrame:
+    """``lines`` (fichier, num_ligne, ligne) with those joined that a quoted field spans.
 
-
-def _unquote(x: Column) -> Column:
-    quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-    inner = F.substring(x, F.lit(2), F.length(x) - 2)
-    value = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
-    return F.when(value != "", value)
-
-
-def field_count(line: Column) -> Column:
-    """Commas outside quotes, plus one."""
-    return F.size(F.split(F.regexp_replace(line, QUOTED_PATTERN, ""), ",", -1))
+    A record ends at a line break with an even number of quotes before it.  Only files in
+    which a line has an odd number are put in order.
+    """
+    odd = (F.length("ligne") - F.length(F.replace("ligne", F.lit('"')))) % 2
+    broken = lines.where(odd == 1).select("fichier").distinct()
+    before = Window.partitionBy("fichier").orderBy("num_ligne").rowsBetween(Window.unboundedPreceding, -1)
+    up_to = Window.partitionBy("fichier").orderBy("num_ligne").rowsBetween(Window.unboundedPreceding, 0)
+    starts = F.coalesce(F.sum("_odd").over(before) % 2 == 0, F.lit(True))
+    numbered = lines.join(broken, "fichier", "left_semi").withColumn("_odd", odd).withColumn("_starts", starts)
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("num_ligne", "ligne"))), lambda x: x["ligne"]), "\n")
+    joined = numbered.withColumn("_record", F.max(F.when(F.col("_starts"), F.col("num_ligne"))).over(up_to)).groupBy(
+        "fichier", "_record").agg(text.alias("ligne")).select("fichier", F.col("_record").alias("num_ligne"), "ligne")
+    records = lines.join(broken, "fichier", "left_anti").select("fichier", "num_ligne", "ligne").unionAll(joined)
+    return records.withColumn("ligne", F.regexp_replace("ligne", "\r\\z", ""))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``_f``, the field values (an empty field is null), and ``_n``, their number.
+
+    Where a record has more fields than any header, ``_n`` is one more than the widest header has.
+    """
+    width = lines.where("num_ligne = 1").agg(F.max(F.size(F.split("ligne", ",", -1)))).first()[0] or 1
+    names = [f"c{i}" for i in range(width + 1)]
+    fields = F.from_csv(F.concat("ligne", F.lit("," + END)), F.lit(", ".join(f"{name} string" for name in names)), CSV_OPTIONS)
+    end = F.array_position("_all", F.lit(END)).cast("int")
+    return (
+        lines.withColumn("_csv", fields)
+        .withColumn("_all", F.array(*[F.when(F.col(f"_csv.{name}") != "", F.col(f"_csv.{name}")) for name in names]))
+        .withColumn("_n", F.when(end > 0, end - 1).otherwise(width + 1))
+        .withColumn("_f", F.slice("_all", F.lit(1), F.col("_n"))).drop("_csv", "_all")
+    )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _headers(fields: DataFrame) -> DataFrame:
     """One row per file: its header names, as written."""
-    head = lines.filter(F.col("num_ligne") == 1)
-    return head.select("fichier", F.transform(
-        F.regexp_extract_all(F.col("ligne"), F.lit(FIELD_PATTERN), F.lit(1)), _unquote).alias("entete"))
+    return fields.filter(F.col("num_ligne") == 1).select("fichier", F.col("_f").alias("entete"))
 
 
 def _missing(header: Column) -> Column:
@@ -71,8 +86,9 @@ def header_report(lines: DataFrame) -> DataFrame:
     lines, lines whose field count differs from the header's, and the verdict
     ('accepte' or 'rejete')."""
     known = F.array(*[F.lit(c) for c in S.FILE_COLUMNS])
-    heads = stored(_headers(lines), "headers")
-    data = lines.filter(F.col("num_ligne") > 1).select("fichier", field_count(F.col("ligne")).alias("_nf"))
+    fields = with_fields(lines)
+    heads = stored(_headers(fields), "headers")
+    data = fields.filter(F.col("num_ligne") > 1).select("fichier", F.col("_n").alias("_nf"))
     counts = data.join(heads.select("fichier", F.size("entete").alias("_nh")), "fichier").groupBy("fichier").agg(
         F.count(F.lit(1)).alias("nb_lignes_donnees"),
         F.count_if(F.col("_nf") != F.col("_nh")).alias("nb_lignes_mal_formees"))
@@ -103,7 +119,8 @@ def extract(lines: DataFrame, extra_columns: list[str] | None = None) -> Extract
     A file missing a required column is rejected whole; a line with more
     fields than its header is rejected; a short line gets nulls.
     """
-    heads = stored(_headers(lines).withColumn("_missing", _missing(F.col("entete"))), "headers")
+    fields = with_fields(lines)
+    heads = stored(_headers(fields).withColumn("_missing", _missing(F.col("entete"))), "headers")
     if extra_columns is None:
         names = heads.select(F.explode("entete").alias("c")).distinct().collect()
         known = set(S.FILE_COLUMNS)
@@ -111,10 +128,8 @@ def extract(lines: DataFrame, extra_columns: list[str] | None = None) -> Extract
     accepted = heads.filter(F.size("_missing") == 0).select("fichier", "entete")
     rejected_files = heads.filter(F.size("_missing") > 0).select(
         "fichier", F.col("_missing").alias("colonnes_manquantes"))
-    data = lines.filter(F.col("num_ligne") > 1).join(accepted, "fichier").select(
-        "fichier", "num_ligne", "ligne", "entete",
-        split_fields(F.col("ligne")).alias("_f"), field_count(F.col("ligne")).alias("_nf"))
-    too_long = F.col("_nf") > F.size("entete")
+    data = fields.filter(F.col("num_ligne") > 1).join(accepted, "fichier")
+    too_long = F.col("_n") > F.size("entete")
     rejected_lines = data.filter(too_long).select("fichier", "num_ligne", "ligne")
 
     def field(name: str) -> Column:

@@ -14,7 +14,6 @@ from momoflow import schema as S
 from momoflow.operators.star import assign_keys
 from momoflow.plans.warehouse import append_load
 from momoflow.operators.clean import clean_and_enrich
-from momoflow.sources.csv import field_count, split_fields
 from momoflow.sources.versions import OwnFolders, add_part, parts, read_parts, write_version
 from momoflow.streaming import windows
 from momoflow.streaming.files import running_totals, status_upsert
@@ -77,13 +76,6 @@ def test_first_load_creates_the_table(spark, tmp_path):
     assert sorted(row.id_chargement for row in spark.read.parquet(target).collect()) == [1, 2]
 
 
-def test_long_quoted_field(spark):
-    text = 'x,y"' * 50_000
-    line = spark.createDataFrame([('a,"' + text.replace('"', '""') + '",c',)], "line string")
-    row = line.select(split_fields(F.col("line")).alias("f"), field_count(F.col("line")).alias("n")).first()
-    assert row.f == ["a", text, "c"] and row.n == 3
-
-
 def test_keys_do_not_follow_the_shuffle_setting(spark):
     names = spark.createDataFrame([(f"z{i}",) for i in range(60)], "name string")
     before = spark.conf.get("spark.sql.shuffle.partitions")
