@@ -12,10 +12,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from momoflow.operators import approx, dedup, files, graph, history, quality, star, text
+from momoflow.operators import approx, dedup, failures, files, forecast, graph, history, outlets, quality, star, text
 from momoflow.plans import analytics as A
 from momoflow.plans import star_runs, statuses
 from momoflow.plans import warehouse as W
+from momoflow.plans.gated_load import gated_load
 from momoflow.plans.replay import replay_history
 from momoflow.session import stored, work_dir
 from momoflow.sources import layers
@@ -342,6 +343,11 @@ def warehouse_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.read_warehouse(spark, target)
 
 
+def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "gated")
+    return gated_load(spark, raw_transactions(spark, data_dir), root + "/warehouse/transactions", root + "/retenus")
+
+
 def reload_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.reload_overlap(_clean(spark, data_dir), _loaded(spark, data_dir))
 
@@ -367,3 +373,21 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "daily")
     target = W.seed_warehouse(_loaded(spark, data_dir), root + "/warehouse/transactions")
     return run_daily_batch(spark, read_table(spark, data_dir, "csv_lines"), root, target)
+
+
+# -- transaction history ------------------------------------------------------------------
+
+def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.failure_hotspots(read_table(spark, data_dir, "txn_history"))
+
+
+def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.pending_failure_risk(read_table(spark, data_dir, "txn_history"))
+
+
+def agent_float_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlets.agent_float_needs(read_table(spark, data_dir, "txn_history"))
+
+
+def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.monthly_volume_forecast(_clean(spark, data_dir))
