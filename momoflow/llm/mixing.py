@@ -2,9 +2,10 @@
 
 Each source gets a target number of words. A target of 1.7 times the source's
 size means one certain copy of every document plus a sample of about 0.7 of its
-words. The sample ranks documents by Pareto order: the odds of a uniform draw
-divided by the odds of inclusion, smallest first, until the words are reached.
-The draw is a hash of the document, so reruns agree.
+words. Long documents are likelier to get that extra copy: the probability grows with
+the square root of their length class, up to 1. The sample ranks documents by Pareto
+order: the odds of a uniform draw divided by the odds of inclusion, smallest first,
+until the words are reached. The draw is a hash of the document, so reruns agree.
 
 The ranking is never sorted as a whole. Word totals per rank interval find the
 interval in which a source's sample ends, and only the documents of that interval
@@ -38,6 +39,37 @@ def _rank(draw: Column, inclusion: Column) -> Column:
     return a / (a + b)
 
 
+def _length_class(text: Column) -> Column:
+    """Texts of one class differ in length by a factor of less than 2; null counts as empty."""
+    return F.floor(F.log2(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(1.0))).cast("int")
+
+
+def _same_class() -> Column:
+    """Whether document `d` belongs to row `p` of the plan."""
+    return F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.length_class") == F.col("p.length_class"))
+
+
+def inclusion_by_length(drawn: DataFrame, plan: DataFrame) -> DataFrame:
+    """The inclusion probability of each length class in each source, one row each.
+
+    It is in proportion to sqrt(2) ** class, at most 1, so that the words expected add up to
+    the source's `quota`. Classes reach 1 in order, longest first, so running sums give
+    the common factor directly.
+    """
+    longest_first = Window.partitionBy("source").orderBy(F.desc("length_class"))
+    weighted = F.col("weight") * F.col("words")
+    return (
+        drawn.groupBy("source", "length_class").agg(F.sum("size").alias("words"))
+        .withColumn("weight", F.pow(F.lit(2.0), F.col("length_class") / 2))
+        .withColumn("certain", F.sum("words").over(longest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("words"))
+        .withColumn("sharing", F.sum(weighted).over(longest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+        .alias("c").join(plan.alias("p"), F.col("c.source").eqNullSafe(F.col("p.source"))).select("p.*", "length_class", "weight", "certain", "sharing")
+        .withColumn("factor", F.max(F.try_divide(F.col("quota") - F.col("certain"), "sharing")).over(Window.partitionBy("source")))
+        .withColumn("inclusion", F.when(F.col("quota") > 0, F.least(F.lit(1.0), F.col("factor") * F.col("weight"))).otherwise(0.0))
+        .drop("weight", "certain", "sharing", "factor")
+    )
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeats: float) -> DataFrame:
     """Target words of each source of `sizes` (source, size).
 
@@ -64,20 +96,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
 
 
 def sampling_plan(drawn: DataFrame, weights: Sequence[float], share: float, max_repeats: float) -> DataFrame:
-    """One row per source of `drawn` (source, size, draw): its target, the certain
-    copies of every document, the inclusion probability of one more copy and the
-    Pareto rank below which a document gets it. `filler` is the rank of the one
+    """One row per source and length class of `drawn` (source, length_class, size, draw): the
+    source's target, the certain copies of every document, the inclusion probability of one
+    more copy and the Pareto rank below which a document gets it. `filler` is the rank of the one
     document above the cut-off whose size best fills what is left of the target."""
     plan = (
         source_targets(drawn, weights, share, max_repeats)
         .withColumn("copies", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int"))
         .withColumn("quota", F.col("target") - F.col("copies") * F.col("source_size"))
-        .withColumn("inclusion", F.when(F.col("quota") > 0, F.col("quota") / F.col("source_size")).otherwise(0.0))
         .withColumn("intervals", F.ceil(F.col("documents") / INTERVAL_DOCUMENTS))
     )
-    plan = written(plan, "mixing-plan")
+    plan = written(inclusion_by_length(drawn, plan), "mixing-plan")
     ranked = (
-        drawn.alias("d").join(plan.where("inclusion > 0").alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+        drawn.alias("d").join(plan.where("inclusion > 0").alias("p"), _same_class())
         .select("p.source", "d.size", "p.quota", "p.intervals", _rank(F.col("d.draw"), F.col("p.inclusion")).alias("rank"))
         .withColumn("interval", F.floor(F.col("rank") * F.col("intervals")))
     )
@@ -105,7 +136,7 @@ def sampling_plan(drawn: DataFrame, weights: Sequence[float], share: float, max_
     )
     return (
         plan.alias("p").join(cutoffs.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left")
-        .select("p.source", "source_size", "target", "copies", "inclusion", F.coalesce("cutoff", F.lit(1.0)).alias("cutoff"), "filler")
+        .select("p.source", "length_class", "source_size", "target", "copies", "inclusion", F.coalesce("cutoff", F.lit(1.0)).alias("cutoff"), "filler")
     )
 
 
@@ -126,12 +157,12 @@ def mix_report(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share
     taken words fall short of its target, or pass it, by less than one document's size.
     """
     drawn = written(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), _draw(F.col("doc_id"), F.col("text"), seed).alias("draw")),
+        documents.select("doc_id", "source", _length_class(F.col("text")).alias("length_class"), word_count(F.col("text")).alias("size"), _draw(F.col("doc_id"), F.col("text"), seed).alias("draw")),
         "mixing-sizes",
     )
     plan = written(sampling_plan(drawn, weights, share, max_repeats), "mixing-cutoffs")
     return (
-        drawn.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+        drawn.alias("d").join(plan.alias("p"), _same_class())
         .withColumn("taken_copies", _copies(F.col("d.draw")))
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("taken_copies")).alias("taken"), F.col("taken_copies").alias("copies"))
     )
@@ -140,11 +171,11 @@ def mix_report(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share
 def mix_documents(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeats: float = 2.0, seed: int = 17) -> DataFrame:
     """The mixed corpus: every column of `documents`, each row as often as the mix takes it."""
     draw = _draw(F.col("doc_id"), F.col("text"), seed)
-    drawn = written(documents.select("source", word_count(F.col("text")).alias("size"), draw.alias("draw")), "mixing-sizes")
+    drawn = written(documents.select("source", _length_class(F.col("text")).alias("length_class"), word_count(F.col("text")).alias("size"), draw.alias("draw")), "mixing-sizes")
     plan = written(sampling_plan(drawn, weights, share, max_repeats), "mixing-cutoffs")
     draw = _draw(F.col("d.doc_id"), F.col("d.text"), seed)
     return (
-        documents.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+        documents.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (_length_class(F.col("d.text")) == F.col("p.length_class")))
         .withColumn("copy of a row", F.explode(F.array_repeat(F.lit(True), _copies(draw))))
         .select("d.*")
     )

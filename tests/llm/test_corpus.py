@@ -118,6 +118,18 @@ def test_mix_reaches_targets(spark, odd_documents, no_documents):
     assert mixing.mix_documents(odd_documents).columns == odd_documents.columns
 
 
+def test_longer_documents_are_included_as_often_as_planned(spark):
+    """Over many seeds, documents of 16, 64 and 256 words get an extra copy with probabilities of 1 to 2 to 4."""
+    rows = [(i, sentence(4 ** (2 + i % 3), i, "abcde fghij klmno"), "s") for i in range(90)]
+    documents = spark.createDataFrame([(i, text[: 100 * 4 ** (i % 3)], source) for i, text, source in rows], "doc_id long, text string, source string").cache()
+    taken = Counter()
+    for seed in range(12):
+        for row in mixing.mix_report(documents, weights=[1], share=0.5, seed=seed).collect():
+            taken[row.doc_id % 3] += row.copies
+    assert taken[0] < taken[1] < taken[2]
+    assert 1.4 < taken[1] / taken[0] < 2.9 and 1.4 < taken[2] / taken[1] < 2.9
+
+
 @pytest.fixture(scope="module")
 def definition():
     if not os.environ.get("TOKENIZER_DIR"):
