@@ -20,7 +20,7 @@ COVERED_PERCENT = 1
 HASHED_FEATURES = 1 << 14
 
 
-def _time_band(time: Column) -> Column:
+def time_band(time: Column) -> Column:
     """'00-05', '06-11', '12-17' or '18-23'."""
     first = F.floor(F.hour(time) / 6) * 6
     return F.concat_ws("-", F.lpad(first.cast("string"), 2, "0"), F.lpad((first + 5).cast("string"), 2, "0"))
@@ -34,7 +34,7 @@ def failure_hotspots(history: DataFrame) -> DataFrame:
     One aggregation counts all combinations; the rest works on their small table.  Open
     attributes are null; a transaction without a value counts only where it is left open.
     """
-    known = history.filter(F.col("statut").isin(S.SUCCESS, S.FAILURE)).withColumn("tranche", _time_band(F.col("date_heure")))
+    known = history.filter(F.col("statut").isin(S.SUCCESS, S.FAILURE)).withColumn("tranche", time_band(F.col("date_heure")))
     counts = known.cube(*ATTRIBUTES).agg(
         F.grouping_id().alias("_open"), F.count(F.lit(1)).alias("nb_transactions"), F.count_if(F.col("statut") == S.FAILURE).alias("nb_echecs"))
     for i, name in enumerate(ATTRIBUTES):
@@ -64,7 +64,7 @@ def failure_hotspots(history: DataFrame) -> DataFrame:
 def _circumstances(history: DataFrame) -> tuple[DataFrame, list[str]]:
     """``history`` with what is known when a transaction starts, alone and in pairs."""
     text = {name: F.coalesce(F.col(name), F.lit("?")) for name in ("operateur", "canal", "type_operation", "zone_expediteur", "zone_beneficiaire", "id_agent")}
-    text["_band"] = F.coalesce(_time_band(F.col("date_heure")), F.lit("?"))
+    text["_band"] = F.coalesce(time_band(F.col("date_heure")), F.lit("?"))
     text["_amount"] = F.floor(2 * F.log10("montant_fcfa")).cast("string")
     text["_same_zone"] = F.coalesce(F.col("zone_expediteur") == F.col("zone_beneficiaire"), F.lit(False)).cast("string")
     crossed = ("operateur", "canal", "type_operation", "_band", "_amount")

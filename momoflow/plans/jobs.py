@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from momoflow.operators import approx, dedup, failures, files, forecast, graph, history, outlets, quality, star, text
+from momoflow.operators import approx, dedup, failures, files, forecast, graph, history, outlets, quality, segments, star, text
 from momoflow.plans import analytics as A
 from momoflow.plans import star_runs, statuses
 from momoflow.plans import warehouse as W
@@ -389,5 +389,9 @@ def agent_float_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlets.agent_float_needs(read_table(spark, data_dir, "txn_history"))
 
 
+def agent_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.agent_activity_clusters(read_table(spark, data_dir, "txn_history"))
+
+
 def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.monthly_volume_forecast(_clean(spark, data_dir))
