@@ -17,7 +17,7 @@ LAYOUTS = [
     <section class="comments"><h3>{2}</h3><div class="comment"><b>{1}</b><p>{30}</p></div><div class="comment"><p>{12}</p></div><form><label>{2}</label><button>{1}</button></form></section>
     <footer>&copy; 2021 {3} <a href="/p">{2}</a></footer></body></html>""",
     # A short article and a plain footer.
-    """<nav><ul><li><a href="/The">{1}</a></li><li><a href="/b">{1}</a></li></ul></nav><div class="ad">{12}</div><article><h1 data-main>{4}</h1><p data-main><b>{3}<br></article><footer>&copy; {2} &middot; {12}</footer>""",
+    """<nav><ul><li><a href="/a">{1}</a></li><li><a href="/b">{1}</a></li></ul></nav><div class="ad">{12}</div><article><h1 data-main>{4}</h1><p data-main><b>{3}<br></article><footer>&copy; {2} &middot; {12}</footer>""",
     """<nav><a href="/b">{1}</a></nav><div class="ad">{6}</div><article><h1 data-main>{2}</h1><p data-main>{2}</p><p data-main>{25}</p></article><footer>&copy; {2} &middot; {30}<p>{9}</p></footer>""",
     # Blog in plain division elements.
     """<body><div id="header"><div class="logo">{2}</div><div class="menu"><a href="/">{1}</a> <a href="/">{1}</a></div></div><div id="cookie-notice">{18} <button>{1}</button></div>
@@ -33,6 +33,19 @@ LAYOUTS = [
     <p data-main>{35}</p><figure><figcaption data-main>{9}</figcaption></figure><p data-main>{75}</p><section id="comments"><h2>{1}</h2><article class="comment"><p>{45}</p></article><article class="comment"><p>{5}</p></article></section></article><footer><p>{8}</p></footer></body>""",
     # Old page laid out in tables.
     """<body><table><tr><td class="nav"><a href="/">{1}</a><br><a href="/">{2}</a></td><td class="main"><h1 data-main>{5}</h1><p data-main>{95}<p data-main>{55}<p data-main>{8}</td><td class="right"><div class="banner">{10}</div></td></tr></table><div class="copyright">&copy; {5}</div></body>""",
+    # Names of the template on outer elements; the article is in a column named after its side.
+    """<body class="page header-fixed menu-open sidebar-right"><div class="header"><a href="/">{3}</a></div><div class="right content-column"><h1 data-main>{6}</h1><p data-main>{50}</p><p data-main>{9}</p></div><div class="left menu-column"><p>{12}</p><ul><li><a href="/a">{3}</a></li></ul></div></body>""",
+    """<div class="sidebar-layout"><div class="left"><article><h1 data-main>{5}</h1><p data-main>{40}</p><p data-main>{3}</p></article></div><div class="right"><h4>{2}</h4><p>{20}</p></div></div><div class="bottom footer"><p>{8}</p></div>""",
+    # Sections with headings in the article; more sections after it.
+    """<header><div>{4}</div></header><main><article><header><h1 data-main>{6}</h1><p data-main>{20}</p></header><section><h3 data-main>{3}</h3><p data-main>{40}</p></section><section><h3 data-main>{2}</h3><ol><li data-main>{9}</li><li data-main>{3}</li></ol></section></article>
+    <section class="recommended"><h3>{3}</h3><ul><li><a href="/1">{9}</a></li></ul></section></main><aside><p>{15}</p></aside><footer><a href="/">{1}</a></footer>""",
+    # Articles without any names, between a menu and a footer.
+    """<nav><a href="/">{1}</a></nav><div><h1 data-main>{4}</h1><p data-main>{40}</p><h2 data-main>{3}</h2><p data-main>{60}</p></div><footer><p>{10}</p></footer>""",
+    # A single paragraph beside a short article.
+    """<header><a href="/">{1}</a></header><article><h1 data-main>{3}</h1><p data-main>{20}</p></article><div class="widget"><p>{6}</p></div>""",
+    """<div class="content"><h1 data-main>{3}</h1><p data-main>{40}</p><p data-main>{20}</p></div><div id="side"><p>{14}</p></div><div class="legal"><p>{5}</p></div>""",
+    # Table cells whose names tell them apart, without links in the last one.
+    """<table><tr><td id="left-menu"><a href="/">{1}</a></td><td class="text"><h2 data-main>{3}</h2><p data-main>{30}<p data-main>{12}</td><td class="promo">{4}</td></tr><tr><td class="legal">{9}</td></tr></table>""",
 ]
 
 _SYLLABLES = "ba co der en fi gla hou im ja ke lo mi na or pe qui ra so ter un va wi xe yo zu ção ß é ли ка но".split()

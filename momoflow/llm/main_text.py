@@ -2,7 +2,8 @@
 
 A page is cut into leaf blocks: text between the tags of block elements. Each block
 is article or not. What speaks for either are its ancestors (elements, and what their
-class, id and role names say) and its text: length, share of links, punctuation. The
+class, id and role names say; the innermost element that says anything counts apart
+from those around it) and its text: length, share of links, punctuation. The
 field also knows how often one kind follows another, and Viterbi finds the best
 labels for the whole page. It learns from `labelled_pages`.
 """
@@ -11,7 +12,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -41,7 +43,8 @@ ELEMENTS = "nav header footer aside form article main section ul ol table blockq
 HINTS = {
     "menu": "nav menu navigation breadcrumb breadcrumbs toc tabs pagination pager".split(),
     "advert": "ad ads advert adverts advertisement sponsor sponsored promo promotion banner".split(),
-    "side": "sidebar side aside related recommended widget popular complementary right left rail".split(),
+    "side": "sidebar side aside related recommended widget popular complementary rail".split(),
+    "column": "left right".split(),
     "comments": "comment comments reply replies discussion disqus respond".split(),
     "foot": "footer foot copyright legal contentinfo colophon".split(),
     "head": "header masthead logo top branding".split(),
@@ -50,18 +53,57 @@ HINTS = {
     "article": "article content post entry story main body text".split(),
 }
 _HINT = {word: name for name, words in HINTS.items() for word in words}
-_FEATURES = {name: i for i, name in enumerate([*ELEMENTS, *(f"named {name}" for name in HINTS)])}
+#: What these elements say of their content by themselves.
+MEANINGS = {"nav": "menu", "aside": "side", "footer": "foot", "header": "head", "form": "form", "article": "article", "main": "article"}
+#: Names that tell which parts a page has, not what the element is: "has-sidebar", and all those of the whole page.
+_PARTS = re.compile(r"\b(has|with|no|without)-\S*")
+WHOLE_PAGE = frozenset(["html", "body"])
+_FEATURES = {name: i for i, name in enumerate([*ELEMENTS, *(f"{place} {name}" for place in ("in", "around") for name in HINTS)])}
 _SPACE = re.compile(r"\s+")
 
 
+def _hints(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """What an element's kind and names say of its content."""
+    if tag in WHOLE_PAGE:
+        return frozenset()
+    found = {MEANINGS[tag]} if tag in MEANINGS else set()
+    for name, value in attrs:
+        if name in ("class", "id", "role") and value:
+            found |= {_HINT[word] for word in re.split(r"[^a-z]+", _PARTS.sub("", value.lower())) if word in _HINT}
+    return frozenset(found)
+
+
+@dataclass(frozen=True)
+class Place:
+    """Where an element stands: the elements around it, the hints of the innermost one that
+    gives any, those of the others, and whether one is marked `data-main`."""
+
+    elements: frozenset[str] = frozenset()
+    inner: frozenset[str] = frozenset()
+    outer: frozenset[str] = frozenset()
+    main: bool = False
+
+    def within(self, tag: str, attrs: list[tuple[str, str | None]]) -> Place:
+        """The place inside a further element."""
+        hints, main = _hints(tag, attrs), self.main or any(name == "data-main" for name, _ in attrs)
+        known = tag not in ELEMENTS or tag in self.elements
+        if known and not hints and main == self.main:
+            return self
+        elements = self.elements if known else self.elements | {tag}
+        return Place(elements, hints, self.outer | self.inner, main) if hints else Place(elements, self.inner, self.outer, main)
+
+    @cached_property
+    def features(self) -> list[int]:
+        return [_FEATURES[name] for name in (*self.elements, *(f"in {hint}" for hint in self.inner), *(f"around {hint}" for hint in self.outer))]
+
+
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks: text, ancestor features, characters in links, and
-    whether the block lies in an element marked `data-main`."""
+    """Collects a page's blocks: text, place, and characters in links."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, frozenset[int], int, bool]] = []
-        self.open: list[tuple[str, frozenset[int], bool]] = [("", frozenset(), False)]
+        self.blocks: list[tuple[str, Place, int]] = []
+        self.open: list[tuple[str, Place]] = [("", Place())]
         #: Places in `open` of the elements that aren't inline, and how many elements of each name are open.
         self.outer, self.names = [0], Counter()
         self.text: list[str] = []
@@ -70,8 +112,7 @@ class PageBlocks(HTMLParser):
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            block = self.open[self.outer[-1]]
-            self.blocks.append((text, block[1], self.linked, block[2]))
+            self.blocks.append((text, self.open[self.outer[-1]][1], self.linked))
         self.text, self.linked = [], 0
 
     def _pop(self, at: int) -> None:
@@ -80,7 +121,7 @@ class PageBlocks(HTMLParser):
             self._end_block()
         while self.outer[-1] >= at:
             self.outer.pop()
-        for name, _, _ in self.open[at:]:
+        for name, _ in self.open[at:]:
             self.names[name] -= 1
             self.hidden -= name in HIDDEN
             self.links -= name == "a"
@@ -101,13 +142,8 @@ class PageBlocks(HTMLParser):
         if not inline:
             self.outer.append(len(self.open))
         self.names[tag] += 1
-        _, found, main = self.open[-1]
-        new = {_FEATURES[tag]} if tag in _FEATURES else set()
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                new |= {_FEATURES[f"named {_HINT[word]}"] for word in re.split(r"[^a-z]+", value.lower()) if word in _HINT}
-            main = main or name == "data-main"
-        self.open.append((tag, found | new if new - found else found, main))
+        place = self.open[-1][1]
+        self.open.append((tag, place if tag in INLINE else place.within(tag, attrs)))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -131,7 +167,7 @@ class PageBlocks(HTMLParser):
                 self.linked += len(data)
 
 
-def page_blocks(html: str) -> list[tuple[str, frozenset[int], int, bool]]:
+def page_blocks(html: str) -> list[tuple[str, Place, int]]:
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
@@ -139,11 +175,11 @@ def page_blocks(html: str) -> list[tuple[str, frozenset[int], int, bool]]:
     return parser.blocks
 
 
-def block_features(blocks: list[tuple[str, frozenset[int], int, bool]]) -> np.ndarray:
+def block_features(blocks: list[tuple[str, Place, int]]) -> np.ndarray:
     """One row per block: ancestors, and measures of its text."""
     x = np.zeros((len(blocks), len(_FEATURES) + 6))
-    for i, (text, ancestors, linked, _) in enumerate(blocks):
-        x[i, list(ancestors)] = 1
+    for i, (text, place, linked) in enumerate(blocks):
+        x[i, place.features] = 1
         words = text.count(" ") + 1
         x[i, -6:] = min(np.log1p(words), 5), min(linked / len(text), 1), text[-1] in ".!?…\"”»", min(text.count(",") / words, 0.2), "©" in text, 1
     return x
@@ -153,7 +189,7 @@ def block_features(blocks: list[tuple[str, frozenset[int], int, bool]]) -> np.nd
 def train_blocks() -> tuple[np.ndarray, np.ndarray]:
     """Weights of the field, learned from the labelled pages."""
     pages = [page_blocks(page) for page in labelled_pages()]
-    label = np.array([main for page in pages for *_, main in page], int)
+    label = np.array([place.main for page in pages for _, place, _ in page], int)
     first = np.concatenate([[0], np.cumsum([len(page) for page in pages])])
     return fit_field(np.concatenate([block_features(page) for page in pages]), label, first, steps=200)
 
