@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from momoflow import schema as S
+from momoflow.operators.clean import clean_and_enrich
 from momoflow.session import stored
 
 
@@ -78,9 +79,16 @@ def amount_outliers_by_operator(clean: DataFrame, q: float = 0.999) -> DataFrame
         F.col("seuil").cast("long").alias("seuil_fcfa"), "statut", "id_agent", "date_heure", "fichier")
 
 
-def stratified_audit_sample(clean: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Each clean row kept independently with probability ``fraction``; the
-    seed makes a rerun over the same input identical."""
-    return clean.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+def stratified_audit_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+    """Clean rows of ``raw``, a table as read from its files, each kept independently with
+    probability ``fraction``.
+
+    The draw is a hash of the seed and the row's place in its file.  Reruns therefore give the
+    same sample however files are split among tasks, repeated rows are drawn one by one, and
+    only the sampled rows are cleaned.
+    """
+    draws = 1_000_000_007
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(draws))
+    return clean_and_enrich(raw.filter(draw < fraction * draws)).select(
         "id_transaction", "operateur", "date_heure", "montant_fcfa", "frais_fcfa", "statut", "id_agent",
         "fichier")

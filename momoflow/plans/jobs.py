@@ -251,7 +251,7 @@ def amount_outliers_by_operator(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.stratified_audit_sample(_clean(spark, data_dir))
+    return approx.stratified_audit_sample(raw_transactions(spark, data_dir))
 
 
 # -- layers, star schema and warehouse -------------------------------------------------
