@@ -6,7 +6,7 @@ smoothing, an expression counts once per distinct context (the word before the
 expression), so that copied passages and repeated words weigh no more than a single
 use. A class keeps only what exceeds a discount and a multiple of the other
 class's count. The rest backs off from pairs of words to single words, from those to
-their stems, which catches inflected forms the sample has rarely seen, and from stems
+their stems, which catches inflected forms that are rarely seen, and from stems
 to counts that both classes share:
 
     P(word | before) = own(before, word) / all(before) + rest(before) * P(word)
@@ -23,28 +23,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from momoflow.llm.learning import fit_logistic, joined_sample, labelled_sample, learnable_labels, scored_column
+from momoflow.llm.learning import fit_logistic, labelled_texts, learnable_labels, scored_column
 from momoflow.llm.tables import in_fold, written
 from momoflow.llm.textbatch import LETTER_BYTES, LOWER, TextSlice, Words, find_words, mixed, text_slices
 from momoflow.sources.tables import read_table
 
-#: Labelled documents of each class whose expressions are counted, at most.
-COUNTED_DOCUMENTS = 5000
-#: Labelled documents that fit the logistic curve, at most.
-CALIBRATION_DOCUMENTS = 4000
 DISCOUNT = 6.0
 #: A class's own count is what exceeds this many times the other class's.
 OTHER_CLASS_FACTOR = 3.0
 STEM_BYTES = 6
+#: Texts are counted in slices of so many bytes: more triples repeat within a larger one.
+COUNTED_BYTES = 1 << 22
+#: The bits of a word's hash that are those of its stem.
+STEM_BITS = -(1 << 24)
 
 
-STEMS, WORDS, PAIRS = range(3)
+STEMS, WORDS, PAIRS, FIRST_WORDS = range(4)
 
 
 def _before(words: Words, steps: int) -> np.ndarray:
@@ -53,24 +54,57 @@ def _before(words: Words, steps: int) -> np.ndarray:
     return np.where(place < steps, np.uint64(0), found)
 
 
+def _stems_and_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word's stem and of the word; the latter has the stem's in its upper 40 bits."""
+    upper = np.array(STEM_BITS).view(np.uint64)
+    stems = words.stems(STEM_BYTES) & upper
+    return stems, stems | (words.hash & ~upper)
+
+
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed(word + mixed(before + np.uint64(1)))
 
 
-def _distinct_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(label, level, before, unit, context) of each batch of (text, label); `before` is 0 but for pairs."""
+def _word_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct triples of consecutive words in each slice of (text, label): hashes of the middle
+    word (`before`) and of the last one (`unit`), and as `context` 31 bits of the first one's hash and
+    the label. At a text's start, hashes of missing words are 0."""
     for batch in batches:
         labels, row = batch.column("label").to_numpy(zero_copy_only=False), 0
-        for part in text_slices(batch.column("text")):
+        for part in text_slices(batch.column("text"), COUNTED_BYTES):
             words = find_words(part, LETTER_BYTES, LOWER)
-            one, two = _before(words, 1), _before(words, 2)
-            label = np.repeat(labels[row : row + len(part)], np.diff(words.first))
+            label = np.repeat(labels[row : row + len(part)], np.diff(words.first)).astype(np.uint64)
             row += len(part)
-            nothing = np.zeros_like(one)
-            for level, before, units, context in ((STEMS, nothing, words.stems(STEM_BYTES), one), (WORDS, nothing, words.hash, one), (PAIRS, one, words.hash, two)):
-                _, at = np.unique(mixed(_pair(before, units) + mixed(context + label.astype(np.uint64))), return_index=True)
-                columns = [label[at].astype(np.int8), np.full(len(at), level, np.int8), before[at].view(np.int64), units[at].view(np.int64), context[at].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["label", "level", "before", "unit", "context"])
+            before, context = _before(words, 1), (_before(words, 2) >> np.uint64(33) << np.uint64(1)) + label
+            unit = _stems_and_words(words)[1]
+            pair = _pair(before, unit)
+            _, at = np.unique(mixed(pair + mixed(context)), return_index=True)
+            at = at[np.argsort(pair[at])]  # equal pairs side by side compress better
+            columns = [before[at].view(np.int64), unit[at].view(np.int64), context[at].astype(np.uint32).view(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "unit", "context"])
+
+
+def _context_counts(texts: DataFrame) -> DataFrame:
+    """(level, before, unit, toxic, ordinary): in how many distinct contexts each class has an expression.
+
+    `before` is 0 but for pairs, of which only those above the discount are listed; FIRST_WORDS
+    has the sums of all pairs by their first word. The triples are shuffled once: rows of one
+    `before` and `stem` share a partition, which holds all that any of the counts must tell apart.
+    """
+    stem = F.col("unit").bitwiseAND(STEM_BITS)
+    triples = texts.mapInArrow(_word_triples, "before long, unit long, context int").repartition("before", stem).withColumn("stem", stem).distinct()
+    is_toxic = F.col("context").bitwiseAND(1) == 1
+    pairs = triples.groupBy("before", "stem", "unit").agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("ordinary"))
+    stems = pairs.groupBy("before", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    contexts = [F.count_if(F.col(name) > 0).alias(name) for name in ("toxic", "ordinary")]
+    levels = {
+        STEMS: stems.groupBy(F.col("stem").alias("unit")).agg(*contexts),
+        WORDS: pairs.groupBy("unit").agg(*contexts),
+        PAIRS: pairs.where(F.greatest("toxic", "ordinary") > DISCOUNT),
+        FIRST_WORDS: pairs.groupBy(F.col("before").alias("unit")).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
+    }
+    listed = [rows.select(F.lit(level).alias("level"), (F.col("before") if level == PAIRS else F.lit(0).cast("long")).alias("before"), "unit", "toxic", "ordinary") for level, rows in levels.items()]
+    return reduce(DataFrame.unionAll, listed)
 
 
 @dataclass
@@ -107,12 +141,12 @@ class ToxicityModel:
     def likelihoods(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """(toxic, ordinary) log-probability of each word after the one before it, less the
         log of the word's shared probability; and a hash of the expression that it rests on."""
-        before = _before(words, 1)
-        pair = _pair(before, words.hash)
-        found = self.own[STEMS].of(words.stems(STEM_BYTES)) + self.given[STEMS]
-        found = self.own[WORDS].of(words.hash) + self.given[WORDS] * found
+        before, (stem, word) = _before(words, 1), _stems_and_words(words)
+        pair = _pair(before, word)
+        found = self.own[STEMS].of(stem) + self.given[STEMS]
+        found = self.own[WORDS].of(word) + self.given[WORDS] * found
         own = self.own[PAIRS].of(pair)
-        return np.log(own + (1 - self.kept.of(before)) * found), np.where(own.any(1), pair, words.hash)
+        return np.log(own + (1 - self.kept.of(before)) * found), np.where(own.any(1), pair, word)
 
     def evidence(self, part: TextSlice) -> np.ndarray:
         """Per text: the difference of both log-likelihoods over its distinct expressions, as it is
@@ -138,13 +172,12 @@ class ToxicityModel:
 def language_models(texts: DataFrame) -> ToxicityModel:
     """Both models from `texts` (text, label 1 for toxic or 0), still without weights of the logistic curve.
 
-    Only expressions above the discount leave the executors; the sample's size bounds
-    their number.
+    Only expressions above the discount leave the executors.
     """
-    contexts = texts.mapInArrow(_distinct_contexts, "label byte, level byte, before long, unit long, context long").distinct()
-    counts = written(contexts.groupBy("level", "before", "unit").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")), "toxicity-counts")
+    counts = written(_context_counts(texts), "toxicity-counts")
     sums = counts.groupBy("level").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).collect()
     totals = {row.level: (max(row.toxic, 1), max(row.ordinary, 1)) for row in sums}
+    totals[PAIRS] = totals.get(FIRST_WORDS, (1, 1))
 
     def kept(level: int) -> DataFrame:
         """Counts as if both classes had the same total, what each class keeps, and what both share."""
@@ -167,9 +200,8 @@ def language_models(texts: DataFrame) -> ToxicityModel:
         rows = known.where(telling).toPandas()
         own.append(_table(rows["unit"].to_numpy(np.int64).view(np.uint64), rows[both].to_numpy(float) / total * shared_total / rows[["shared"]].to_numpy(float)))
 
-    pairs = kept(PAIRS)
-    after = pairs.groupBy("before").agg(F.sum("toxic").alias("all_toxic"), F.sum("ordinary").alias("all_ordinary"))
-    rows = pairs.where(telling).select("before", "unit", *both).join(after, "before").join(kept(WORDS).select("unit", "shared"), "unit").toPandas()
+    after = kept(FIRST_WORDS).select(F.col("unit").alias("before"), F.col("toxic").alias("all_toxic"), F.col("ordinary").alias("all_ordinary"))
+    rows = kept(PAIRS).where(telling).select("before", "unit", *both).join(after, "before").join(kept(WORDS).select("unit", "shared"), "unit").toPandas()
     before, unit = (rows[name].to_numpy(np.int64).view(np.uint64) for name in ("before", "unit"))
     share = rows[both].to_numpy(float) / np.maximum(rows[["all_toxic", "all_ordinary"]].to_numpy(float), 1e-9)
     own.append(_table(_pair(before, unit), share * shared_total / rows[["shared"]].to_numpy(float)))
@@ -181,32 +213,29 @@ def language_models(texts: DataFrame) -> ToxicityModel:
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from `documents` (doc_id, text) and `labels` (doc_id, toxic).
 
-    Labels count only where crc32 of the id modulo 5 is not 0. Remainders 1 to 3 give
-    the expression counts, 4 the logistic curve. Without labelled documents of both
+    Labels count only where crc32 of the id modulo 5 is not 0. All documents of remainders 1
+    to 3 give the expression counts, all of 4 the logistic curve. Without labelled documents of both
     classes every text scores the share of toxic labels, or 0 without any label.
     """
     known = learnable_labels(labels, "toxic")
     curve = in_fold(F.col("doc_id"), 5, 4)
-    counted = joined_sample(documents, labelled_sample(known.where(~curve), COUNTED_DOCUMENTS))
-    model = language_models(counted)
-    order = known.where(curve).orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(CALIBRATION_DOCUMENTS).dropDuplicates(["doc_id"])
+    model = language_models(labelled_texts(documents, known.where(~curve)))
+    measures = ["mean", "root", "total", "length"]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [model.evidence(part) for part in text_slices(batch.column("text"))]
             if values:
-                yield pa.RecordBatch.from_arrays([batch.column("label"), *map(pa.array, np.concatenate(values).T)], names=["label", "mean", "root", "total", "length"])
-
-    rows = joined_sample(documents, order).mapInArrow(measured, "label int, mean double, root double, total double, length double").toPandas()
-    label = rows["label"].to_numpy(float)
-    if len(set(label)) < 2:
-        share = np.clip(label.mean() if len(label) else 0.0, 1e-9, 1 - 1e-9)
+                yield pa.RecordBatch.from_arrays([batch.column("label"), *map(pa.array, np.concatenate(values).T)], names=["label", *measures])
+
+    evidence = labelled_texts(documents, known.where(curve)).mapInArrow(measured, "label int, mean double, root double, total double, length double")
+    rows = written(evidence, "toxicity-evidence")
+    share = rows.agg(F.avg("label")).first()[0] or 0.0
+    if 0 < share < 1:
+        model.weights = fit_logistic(rows, measures)
+    else:
+        share = np.clip(share, 1e-9, 1 - 1e-9)
         model.weights[-1] = np.log(share / (1 - share))
-        return model
-    x = rows[["mean", "root", "total", "length"]].to_numpy()
-    centre, spread = x.mean(0), x.std(0) + 1e-9
-    weights = fit_logistic((x - centre) / spread, label)
-    model.weights = np.append(weights[:-1] / spread, weights[-1] - (weights[:-1] * centre / spread).sum())
     return model
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from momoflow.llm import toxicity
+from momoflow.llm.learning import fit_logistic
 from momoflow.llm.textbatch import LETTER_BYTES, LOWER, find_words, text_slices
 
 VOCABULARY = "the river old mill bread cellar boats church planks fisher fisherman fishermen blockhead nitwit go away".split()
@@ -82,3 +85,26 @@ def test_a_phrase_of_ordinary_words_can_be_toxic(spark):
     model = toxicity.language_models(spark.createDataFrame(texts, "text string, label int"))
     rude, plain = (model.evidence(next(text_slices(pa.array([text]))))[0, 2] for text in ("old mill go away river", "away mill go old river"))
     assert rude > plain + 0.5
+
+
+def test_every_labelled_document_counts(spark):
+    """A toxic word counts even if it is in only 400 of 6,000 toxic documents, the last in order of a hash of the id."""
+    ids = spark.range(20_000).orderBy(F.xxhash64("id", F.lit(11))).collect()
+    learned = [row.id for row in ids if row.id % 2 and zlib.crc32(str(row.id).encode()) % 5 in (1, 2, 3)]
+    last = set(learned[-400:])
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [(i, f"{str(i).translate(letters)} {'nitwit' if i in last else 'river'}", i % 2) for i in range(20_000)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, toxic int").repartition(4)
+    model = toxicity.train_toxicity(documents.select("doc_id", "text"), documents.select("doc_id", "toxic"))
+    rude, plain = (model.evidence(next(text_slices(pa.array([text]))))[0, 2] for text in ("old nitwit", "old river"))
+    assert rude > 1 > plain
+
+
+def test_the_curve_is_a_logistic_regression_on_all_rows(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal([3, -1], [2, 0.1], (6000, 2))
+    label = (draw.random(6000) < 1 / (1 + np.exp(-(x[:, 0] - 3 + 5 * (x[:, 1] + 1))))).astype(int)
+    rows = spark.createDataFrame([(int(y), float(a), float(b)) for y, (a, b) in zip(label, x)], "label int, a double, b double").repartition(5)
+    weights = fit_logistic(rows, ["a", "b"], ridge=0.0)
+    error = 1 / (1 + np.exp(-(x @ weights[:2] + weights[2]))) - label
+    assert np.allclose([error.mean(), *(x * error[:, None]).mean(0)], 0, atol=1e-6)
