@@ -20,12 +20,17 @@ from momoflow.sources.versions import OwnFolders, newest_version, write_version
 
 #: Files are ingested however much older they are than the newest one.
 ANY_AGE = "36500d"
+#: A batch takes files of so many bytes in all.  Each batch has fixed costs and carries its state
+#: on, so their number must follow the amount of data, not the number of files.
+BATCH_BYTES = 256 << 20
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw rows from the landed files, with the raw schema declared
-    up front (files are Parquet, partitioned by ``fichier``)."""
-    return (spark.readStream.schema(S.RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    up front (files are Parquet, partitioned by ``fichier``).  A batch takes
+    ``BATCH_BYTES`` or, where given, ``files_per_trigger`` files."""
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return (spark.readStream.schema(S.RAW_SCHEMA).option(*limit)
             .option("maxFileAge", ANY_AGE)
             .option("basePath", landing_dir).parquet(landing_dir).select(*S.RAW_COLUMNS))
 
@@ -65,10 +70,10 @@ _DEDUP_COLUMNS = ("id_transaction", "date_heure", "operateur", "montant_fcfa", "
 
 
 def dedup_transactions(spark: SparkSession, landing_dir: str, out_dir: str, horizon_hours: int = 48,
-                       files_per_trigger: int = 100) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Pass clean rows on, dropping a row whose id already passed in a file
     that arrived at most ``horizon_hours`` earlier; rows with a null id all
-    pass, and within a batch the earliest arrival of an id passes.
+    pass.  How files are put into batches changes nothing.
 
     Seen ids live in a table kept next to the output, pruned after each batch
     to ids that passed within the horizon of the latest arrival, so its size
@@ -88,13 +93,18 @@ def dedup_transactions(spark: SparkSession, landing_dir: str, out_dir: str, hori
         seen = spark.read.parquet(version) if version else None
         clean = clean_and_enrich(batch).select(*_DEDUP_COLUMNS)
         nulls = clean.filter(F.col("id_transaction").isNull())
-        ordering = F.struct("recu_le", *[c for c in _DEDUP_COLUMNS if c != "recu_le"])
-        first = (clean.filter(F.col("id_transaction").isNotNull()).groupBy("id_transaction")
-                 .agg(F.min_by(F.struct(*_DEDUP_COLUMNS), ordering).alias("_r")).select("_r.*"))
+        first = (clean.filter(F.col("id_transaction").isNotNull()).groupBy("id_transaction", "recu_le")
+                 .agg(F.min(F.struct(*_DEDUP_COLUMNS)).alias("_r")).select("_r.*"))
+        arrivals = first.groupBy("id_transaction").agg(F.sort_array(F.collect_list("recu_le")).alias("_times"))
+        last = F.lit(None).cast("timestamp_ntz")
         if seen is not None:
-            recent = seen.select("id_transaction", F.col("recu_le").alias("_seen"))
-            hit = first.join(recent, "id_transaction").filter(F.col("recu_le") <= F.col("_seen") + horizon)
-            first = first.join(hit.select("id_transaction"), "id_transaction", "left_anti")
+            arrivals = arrivals.join(seen.select("id_transaction", F.col("recu_le").alias("_seen")), "id_transaction", "left")
+            last = F.col("_seen")
+        # Starting from the last arrival that passed, if any, each one beyond its horizon passes.
+        passing = F.aggregate("_times", F.array(last), lambda passed, time: F.when(
+            F.coalesce(time <= F.element_at(passed, -1) + horizon, F.lit(False)), passed).otherwise(F.concat(passed, F.array(time))))
+        times = arrivals.select("id_transaction", F.explode(F.slice(passing, 2, F.size("_times"))).alias("recu_le"))
+        first = first.join(times, ["id_transaction", "recu_le"], "left_semi").select(*_DEDUP_COLUMNS)
         passed = first.unionByName(nulls)
         passed.write.mode("overwrite").parquet(f"{rows_dir}/lot={batch_id}")
         written = spark.read.parquet(f"{rows_dir}/lot={batch_id}").filter(F.col("id_transaction").isNotNull())
@@ -128,7 +138,7 @@ def running_totals(spark: SparkSession, landing_dir: str, out_dir: str, files_pe
     return spark.read.parquet(newest_version(spark, table))
 
 
-def file_reports(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 100) -> DataFrame:
+def file_reports(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """One run report per landed file, appended as the file arrives; a replayed
     batch replaces its own reports, so each file is reported once."""
     table = f"{out_dir}/reports"

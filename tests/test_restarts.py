@@ -16,7 +16,7 @@ from momoflow.plans.warehouse import append_load
 from momoflow.operators.clean import clean_and_enrich
 from momoflow.sources.versions import OwnFolders, add_part, parts, read_parts, write_version
 from momoflow.streaming import windows
-from momoflow.streaming.files import running_totals, status_upsert
+from momoflow.streaming.files import dedup_transactions, running_totals, status_upsert
 
 
 def land(spark, folder, name, day, status, ids, column="id_transaction"):
@@ -113,3 +113,23 @@ def test_finished_windows_are_appended_once_whatever_stops_the_job(spark, tmp_pa
     finished = spark.read.parquet(f"{out}/termines")
     assert 0 < finished.count() < len(expected)
     assert finished.count() == finished.select("debut_fenetre", "nom_operateur").distinct().count()
+
+
+def test_a_repeat_passes_after_the_horizon_however_files_are_batched(spark, tmp_path):
+    landing = f"{tmp_path}/landing"
+    for day in (3, 4, 6, 7, 20):
+        land(spark, landing, f"f{day}", day, S.SUCCESS, ["t1", "t1", None])
+    for files in (None, 1, 2):
+        rows = dedup_transactions(spark, landing, f"{tmp_path}/out{files}", files_per_trigger=files).collect()
+        assert sorted(row.recu_le.day for row in rows if row.id_transaction) == [3, 6, 20]
+        assert sum(row.id_transaction is None for row in rows) == 5
+
+
+@pytest.mark.parametrize("job", [dedup_transactions])
+def test_many_small_files_make_one_batch(spark, tmp_path, job):
+    values = {"date_heure": "2024-01-01 10:00:00", "operateur": "A", "montant_fcfa": "100", "statut": S.SUCCESS, "id_agent": "AG1"}
+    fields = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in S.RAW_SCHEMA.fields if f.name not in ("id_transaction", "fichier", "recu_le")]
+    rows = spark.range(0, 120, 1, 1).select(F.col("id").cast("string").alias("id_transaction"), *fields, F.lit(dt.datetime(2024, 1, 2)).cast("timestamp_ntz").alias("recu_le"), F.concat(F.lit("f"), "id").alias("fichier"))
+    rows.write.partitionBy("fichier").parquet(f"{tmp_path}/landing")
+    job(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    assert [name for name in os.listdir(f"{tmp_path}/out/_checkpoint/commits") if name.isdigit()] == ["0"]
