@@ -119,7 +119,7 @@ def dedup_transactions(spark: SparkSession, landing_dir: str, out_dir: str, hori
     return spark.read.parquet(rows_dir).select(*_DEDUP_COLUMNS)
 
 
-def running_totals(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 100) -> DataFrame:
+def running_totals(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Successful count, volume and latest arrival per operator, rewritten
     after each batch of files; the running totals live in the streaming state,
     so a restart continues from them without recounting."""
