@@ -152,7 +152,7 @@ def failure_rate_sliding(spark: SparkSession, landing_dir: str, out_dir: str, de
 
 
 def agent_sessions(spark: SparkSession, landing_dir: str, out_dir: str, delay_hours: int = DELAY_HOURS,
-                   files_per_trigger: int = 100, gap_minutes: int = 30) -> DataFrame:
+                   files_per_trigger: int | None = None, gap_minutes: int = 30) -> DataFrame:
     """Bursts of activity per agent: a new session starts after a gap of more than
     ``gap_minutes`` without a transaction.
 
