@@ -42,7 +42,7 @@ def run_available(writer, checkpoint: str) -> None:
 
 # -- incremental ingest ------------------------------------------------------------
 
-def ingest_new_files(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 100) -> str:
+def ingest_new_files(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int | None = None) -> str:
     """Clean the files not processed before and append them to
     ``out_dir/clean`` (rows with an invalid event time to
     ``out_dir/quarantine``).  Each micro-batch writes its own sub-folder,

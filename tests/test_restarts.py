@@ -16,7 +16,7 @@ from momoflow.plans.warehouse import append_load
 from momoflow.operators.clean import clean_and_enrich
 from momoflow.sources.versions import OwnFolders, add_part, parts, read_parts, write_version
 from momoflow.streaming import windows
-from momoflow.streaming.files import dedup_transactions, running_totals, status_upsert
+from momoflow.streaming.files import dedup_transactions, ingest_new_files, running_totals, status_upsert
 
 
 def land(spark, folder, name, day, status, ids, column="id_transaction"):
@@ -125,7 +125,7 @@ def test_a_repeat_passes_after_the_horizon_however_files_are_batched(spark, tmp_
         assert sum(row.id_transaction is None for row in rows) == 5
 
 
-@pytest.mark.parametrize("job", [dedup_transactions, running_totals, windows.operator_hourly_volume, windows.agent_sessions, windows.failure_rate_sliding])
+@pytest.mark.parametrize("job", [dedup_transactions, running_totals, windows.operator_hourly_volume, windows.agent_sessions, windows.failure_rate_sliding, ingest_new_files])
 def test_many_small_files_make_one_batch(spark, tmp_path, job):
     values = {"date_heure": "2024-01-01 10:00:00", "operateur": "A", "montant_fcfa": "100", "statut": S.SUCCESS, "id_agent": "AG1"}
     fields = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in S.RAW_SCHEMA.fields if f.name not in ("id_transaction", "fichier", "recu_le")]
