@@ -163,7 +163,7 @@ def file_reports(spark: SparkSession, landing_dir: str, out_dir: str, files_per_
     return spark.read.parquet(table).drop("lot")
 
 
-def status_upsert(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 100) -> DataFrame:
+def status_upsert(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keep a current-status table (one row per transaction id) up to date.
 
     Each batch adds a part with its own ids only, so what it writes follows its rows,

@@ -125,7 +125,8 @@ def test_a_repeat_passes_after_the_horizon_however_files_are_batched(spark, tmp_
         assert sum(row.id_transaction is None for row in rows) == 5
 
 
-@pytest.mark.parametrize("job", [dedup_transactions, running_totals, windows.operator_hourly_volume, windows.agent_sessions, windows.failure_rate_sliding, ingest_new_files])
+@pytest.mark.parametrize("job", [dedup_transactions, running_totals, windows.operator_hourly_volume, windows.agent_sessions,
+                                 windows.failure_rate_sliding, ingest_new_files, status_upsert])
 def test_many_small_files_make_one_batch(spark, tmp_path, job):
     values = {"date_heure": "2024-01-01 10:00:00", "operateur": "A", "montant_fcfa": "100", "statut": S.SUCCESS, "id_agent": "AG1"}
     fields = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in S.RAW_SCHEMA.fields if f.name not in ("id_transaction", "fichier", "recu_le")]
