@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from momoflow import schema as S
 from momoflow.functions.rounding import pct
+from momoflow.session import work_dir
 
 ATTRIBUTES = ("operateur", "canal", "type_operation", "tranche")
 #: A hotspot covers this percentage of all transactions at least.
@@ -74,11 +75,17 @@ def _circumstances(history: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def train_failure_risk(history: DataFrame) -> PipelineModel:
-    """A logistic regression on hashed circumstances, from the transactions with a known outcome."""
+    """A logistic regression on hashed circumstances, from the transactions with a known outcome.
+
+    The model is saved and read back: a freshly fitted one keeps a training summary that refers to the
+    session, which can't be sent to executors once the session has observed any write.
+    """
     rows, features = _circumstances(history.filter(F.col("statut").isin(S.SUCCESS, S.FAILURE)))
     hasher = FeatureHasher(inputCols=features, outputCol="_features", numFeatures=HASHED_FEATURES)
     learner = LogisticRegression(featuresCol="_features", labelCol="_failed", probabilityCol="_risk", predictionCol="_predicted", rawPredictionCol="_margin", regParam=3e-4, maxIter=60)
-    return Pipeline(stages=[hasher, learner]).fit(rows.withColumn("_failed", (F.col("statut") == S.FAILURE).cast("double")))
+    path = work_dir(history.sparkSession, "failure-risk")
+    Pipeline(stages=[hasher, learner]).fit(rows.withColumn("_failed", (F.col("statut") == S.FAILURE).cast("double"))).save(path)
+    return PipelineModel.load(path)
 
 
 def failure_risk(model: PipelineModel, transactions: DataFrame) -> DataFrame:

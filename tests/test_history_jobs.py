@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from momoflow import schema as S
@@ -57,6 +58,17 @@ def test_risk_beats_the_operator_rate_on_later_transactions(history):
     assert len(pending) == history.where("statut = 'En attente'").count() and pending["risque_echec"].between(0, 1).all()
 
 
+def test_risk_is_scored_in_a_session_that_observed_rows(spark):
+    """Made-up transactions: transfers fail, deposits don't."""
+    spark.range(3).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
+    noon = dt.datetime(2024, 5, 1, 12)
+    rows = [(f"{kind}{i}", noon, "A", 100, kind, status) for kind, outcome in (("TRANSFERT", S.FAILURE), ("DEPOT", S.SUCCESS)) for i in range(20) for status in (outcome, S.PENDING)]
+    made_up = spark.createDataFrame(rows, "id_transaction string, date_heure timestamp_ntz, operateur string, montant_fcfa long, type_operation string, statut string")
+    other = {name: F.lit(None).cast("string") for name in ("canal", "zone_expediteur", "zone_beneficiaire", "id_agent")}
+    scored = failures.pending_failure_risk(made_up.withColumns(other)).collect()
+    assert len(scored) == 40 and all((row.risque_echec > 0.5) == row.id_transaction.startswith("TRANSFERT") for row in scored)
+
+
 def test_float_needs_equal_a_day_by_day_account(history):
     rows = history.where("statut = 'Succès' and type_operation in ('DEPOT', 'RETRAIT')").toPandas()
     rows["change"] = np.where(rows["type_operation"] == "DEPOT", rows["montant_fcfa"], -rows["montant_fcfa"])
