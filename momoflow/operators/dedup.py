@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 from momoflow import schema as S
 
 
+#: Rows that one task groups by all their columns, on average.
+ROWS_PER_TASK = 100_000
+
+
 def exact_duplicate_lines(raw: DataFrame) -> DataFrame:
     """One row per distinct raw row (all columns equal, null equal to null),
-    with ``nb_copies``, how often it occurs."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("nb_copies"))
+    with ``nb_copies``, how often it occurs.
+
+    Few lines repeat, so combining them before the shuffle would only hold a whole
+    split in memory.  Rows are dealt out first instead, to more tasks where there are
+    more rows; a task keeps one row of each line, however often it repeats."""
+    tasks = max(1, -(-raw.count() // ROWS_PER_TASK))
+    return raw.repartition(tasks, *raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("nb_copies"))
 
 
 def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:
