@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from momoflow import schema as S
 from momoflow.operators.quality import report_row
 from momoflow.plans import warehouse as W
+from momoflow.session import stored
 from momoflow.sources import csv as csvsrc
 from momoflow.sources import layers
 
@@ -47,7 +48,9 @@ def clean_landed_files(spark: SparkSession, landing_dir: str, root: str) -> Data
     """Take the CSV files of a folder through to the clean layer under ``root``; return its rows.
 
     One row per record, whatever lines it runs over, with ``fichier``, the file it came from.
+    Headers, rows and rejected lines all need the records, so these are put together once and stored.
     """
-    extracted = csvsrc.extract_to_raw(csvsrc.landed_lines(spark, landing_dir), f"{root}/raw/transactions_raw")
+    records = stored(csvsrc.landed_lines(spark, landing_dir), "records")
+    extracted = csvsrc.extract_to_raw(records, f"{root}/raw/transactions_raw")
     raw = spark.read.parquet(extracted.raw_path).select(*S.FILE_COLUMNS, "fichier")
     return spark.read.parquet(layers.write_clean_layer(raw, f"{root}/clean").clean_path)

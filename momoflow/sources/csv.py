@@ -65,7 +65,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
     end = F.array_position("_all", F.lit(END)).cast("int")
     return (
         lines.withColumn("_csv", fields)
-        .withColumn("_all", F.array(*[F.when(F.col(f"_csv.{name}") != "", F.col(f"_csv.{name}")) for name in names]))
+        .withColumn("_all", F.transform(F.array(*[F.col(f"_csv.{name}") for name in names]), lambda value: F.nullif(value, F.lit(""))))
         .withColumn("_n", F.when(end > 0, end - 1).otherwise(width + 1))
         .withColumn("_f", F.slice("_all", F.lit(1), F.col("_n"))).drop("_csv", "_all")
     )
@@ -125,19 +125,18 @@ def extract(lines: DataFrame, extra_columns: list[str] | None = None) -> Extract
         names = heads.select(F.explode("entete").alias("c")).distinct().collect()
         known = set(S.FILE_COLUMNS)
         extra_columns = sorted({r.c for r in names if r.c and r.c not in known})
-    accepted = heads.filter(F.size("_missing") == 0).select("fichier", "entete")
+    # Each column's place is looked up once a file.  Doing so for every row makes code too long for the JVM to compile.
+    columns = list(S.FILE_COLUMNS) + list(extra_columns)
+    places = F.array(*[F.array_position("entete", F.lit(c)).cast("int") for c in columns])
+    accepted = heads.filter(F.size("_missing") == 0).select("fichier", F.size("entete").alias("_width"), places.alias("_places"))
     rejected_files = heads.filter(F.size("_missing") > 0).select(
         "fichier", F.col("_missing").alias("colonnes_manquantes"))
     data = fields.filter(F.col("num_ligne") > 1).join(accepted, "fichier")
-    too_long = F.col("_n") > F.size("entete")
+    too_long = F.col("_n") > F.col("_width")
     rejected_lines = data.filter(too_long).select("fichier", "num_ligne", "ligne")
 
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("entete"), F.lit(name))
-        return F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int")))
-
-    columns = list(S.FILE_COLUMNS) + list(extra_columns)
-    rows = data.filter(~too_long).select("fichier", "num_ligne", *[field(c).alias(c) for c in columns])
+    values = F.transform("_places", lambda place: F.when(place > 0, F.try_element_at("_f", place)))
+    rows = data.filter(~too_long).withColumn("_values", values).select("fichier", "num_ligne", *[F.col("_values")[i].alias(c) for i, c in enumerate(columns)])
     return Extracted(rows, rejected_files, rejected_lines)
 
 

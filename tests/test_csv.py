@@ -6,6 +6,7 @@ import csv
 import random
 
 from momoflow import schema as S
+from momoflow.plans import pipeline
 from momoflow.sources.csv import extract, header_report, landed_lines
 
 
@@ -51,3 +52,23 @@ def test_short_long_and_rejected(spark, tmp_path):
     report = {row.fichier: row for row in header_report(lines).collect()}
     assert [(report[name].nb_lignes_donnees, report[name].nb_lignes_mal_formees, report[name].verdict) for name in ("a.csv", "b.csv", "c.csv")] == [(6, 3, "accepte"), (1, 0, "rejete"), (0, 0, "accepte")]
     assert report["c.csv"].colonnes_inconnues == ["extra"]
+
+
+def test_records_are_put_together_once(spark, tmp_path, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(*args):
+        def passed(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        records = landed_lines(*args)
+        return records.mapInArrow(passed, records.schema)
+
+    monkeypatch.setattr(pipeline.csvsrc, "landed_lines", counted)
+    (tmp_path / "landing").mkdir()
+    values = {"montant_fcfa": "100", "date_heure": "2024-05-01 10:00:00"}
+    write_file(tmp_path / "landing", "a.csv", S.REQUIRED_COLUMNS, [[values.get(name, f"{i}\n{i}") for name in S.REQUIRED_COLUMNS] for i in range(3)], "\n")
+    found = pipeline.clean_landed_files(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert sorted(row.id_transaction for row in found.collect()) == ["0\n0", "1\n1", "2\n2"] and seen.value == 4
