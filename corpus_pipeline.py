@@ -42,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows get a key of their own, so that repeated rows and rows without an id are grouped
     like all others. Texts without words are copies only of those with the same id.
+    Kept rows are marked by one bit each, which goes to the rows, so that no text is shuffled for it.
     """
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(row.cast("string")).alias("content"), F.monotonically_increasing_id().alias("key"))
@@ -51,7 +52,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     same_id = F.when(wordless, F.col("order.doc_id"))
     group = [same_id.alias("same_id"), F.when(same_id.isNull(), F.col("component_id")).alias("component")]
     kept = groups.join(rows.select("order"), F.col("member") == key).groupBy(*group).agg(F.min("order").alias("first")).select(F.col("first.key").alias("kept_key"))
-    return rows.join(written(kept, "near-kept"), key == F.col("kept_key"), "left_semi").select("row.*")
+    marks = written(kept.groupBy(F.bitmap_bucket_number("kept_key").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("kept_key")).alias("marks")), "near-kept")
+    place = F.bitmap_bit_position(key)
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(key) == F.col("bucket")).where(F.getbit(byte, (place % 8).cast("int")) == 1).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

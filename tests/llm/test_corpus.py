@@ -87,6 +87,20 @@ def test_pipeline_keeps_one_of_repeated_rows_and_of_rows_without_id(spark):
     assert kept.columns == documents.columns and found == Counter([(7, a), (None, b), (2, c), (7, d), (3, ""), (4, ""), (None, "")])
 
 
+def test_pipeline_drops_copies_without_shuffling_texts(spark, capsys):
+    """Made-up texts, every other one a copy, in tables too large to broadcast."""
+    rows = [(i, " ".join(f"w{i // 2}x{k}" for k in range(20))) for i in range(40)]
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+        assert sorted(tuple(row) for row in kept.collect()) == rows[::2]
+        kept.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_groups_of_odd_rows(odd_documents, no_documents):
     found = {(x.doc_id, x.n_shingles > 0, x.component_id, x.kept) for x in near_duplicates.near_duplicate_groups(odd_documents).collect()}
     assert found == {(1, False, 1, True), (2, False, 2, True), (3, False, 3, True), (4, True, 4, True), (5, True, 4, False), (6, True, 6, True), (7, True, 6, False), (None, True, None, True), (8, True, 8, True), (9, True, 9, True)}
